@@ -13,9 +13,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.plans import analytics
+from storeledger.plans import analytics, delivery, quality, refresh, reports
 from storeledger.plans.warehouse import Warehouse
-from storeledger.sources import ingest, raw
+from storeledger.session import new_run_dir
+from storeledger.sources import ingest, loads, raw
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -95,3 +96,247 @@ def customer_features(spark: SparkSession, source_dir: str,
                       as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
     """Recency, frequency and monetary features per customer row."""
     return _warehouse(spark, source_dir).customer_features(as_of)
+
+
+# ---------------------------------------------------------------- checks
+def source_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each of the four typed raw tables holds at least one row."""
+    return quality.readiness_of(spark, _warehouse(spark, source_dir))
+
+
+def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failures of the not-null, unique, accepted-value and relationship
+    rules over the warehouse datasets."""
+    return quality.quality_checks(_warehouse(spark, source_dir))
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str,
+                      as_of: dt.date = analytics.DEFAULT_AS_OF,
+                      warehouse_root: str | None = None) -> DataFrame:
+    """Gate on readiness, rebuild and publish the eleven datasets, run the
+    quality checks; returns one row per published dataset."""
+    root = warehouse_root or new_run_dir(spark, "warehouse")
+    report, _ = refresh.refresh_warehouse(spark, _warehouse(spark, source_dir), root, as_of)
+    return report
+
+
+# ---------------------------------------------------------------- deliveries
+def _sales_text(spark: SparkSession, source_dir: str):
+    return (raw.read_raw(spark, source_dir, raw.SALES_TOTAL),
+            raw.read_raw(spark, source_dir, raw.SALES_UNIT))
+
+
+def rejected_sales_files(spark: SparkSession, source_dir: str,
+                         load_root: str | None = None) -> DataFrame:
+    """Load the sales feeds, quarantining refused files; returns the
+    refused files with their offending-row counts."""
+    root = load_root or new_run_dir(spark, "sales_load")
+    _, report = loads.load_sales(*_sales_text(spark, source_dir), f"{root}/sales",
+                                 f"{root}/quarantine")
+    return report
+
+
+def sales_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered sales file: status, rows, null-token cells and junk."""
+    return loads.sales_load_audit(*_sales_text(spark, source_dir))
+
+
+def validate_file_headers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Header checks per delivered file, from column names only."""
+    return delivery.validate_landed_headers(spark, source_dir)
+
+
+def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.late_arrival_report(ingest_sales(spark, source_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.duplicate_delivery_report(ingest_sales(spark, source_dir))
+
+
+def repeated_sales_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.repeated_sales_lines(*_sales_text(spark, source_dir))
+
+
+def raw_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.raw_column_profile(
+        {name: raw.read_raw(spark, source_dir, name) for name in raw.RAW_TABLES}
+    )
+
+
+def merge_sales_restatements(spark: SparkSession, source_dir: str,
+                             table_root: str | None = None) -> DataFrame:
+    """Merge loaded sales into a stored table so that a restated line
+    replaces its earlier versions; returns the stored rows."""
+    root = table_root or new_run_dir(spark, "sales_merged")
+    return delivery.merge_into_table(spark, ingest_sales(spark, source_dir), root)
+
+
+# ---------------------------------------------------------------- key quality
+def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reports.orphan_key_report(w.stg_sales_transaction, {
+        "customer": (w.dim_customer, "customer_id", "customer_id"),
+        "product": (w.dim_product, "product_id", "product_id"),
+        "store": (w.dim_store, "store_id", "store_id"),
+    })
+
+
+def duplicate_dimension_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reports.duplicate_dimension_keys({
+        "customer": (w.dim_customer, "customer_id"),
+        "product": (w.dim_product, "product_id"),
+        "store": (w.dim_store, "store_id"),
+    })
+
+
+def customers_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reports.customers_without_sales(w.dim_customer, w.fact_sales)
+
+
+# ---------------------------------------------------------------- customers
+def customer_rfm_scores(spark: SparkSession, source_dir: str,
+                        as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+    return reports.customer_rfm_scores(customer_features(spark, source_dir, as_of))
+
+
+def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_cohort_retention(fact_sales(spark, source_dir))
+
+
+def new_vs_returning_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.new_vs_returning_daily(fact_sales(spark, source_dir))
+
+
+def customer_purchase_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_purchase_intervals(stg_sales_transaction(spark, source_dir))
+
+
+def top_customers_by_monetary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.top_customers_by_monetary(fact_sales(spark, source_dir))
+
+
+# ---------------------------------------------------------------- baskets
+def transaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.transaction_summary(stg_sales_transaction(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.basket_size_distribution(transaction_summary(spark, source_dir))
+
+
+def product_pair_cooccurrence(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_pair_cooccurrence(stg_sales_transaction(spark, source_dir))
+
+
+def returns_by_store_product(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.returns_by_store_product(stg_sales_transaction(spark, source_dir))
+
+
+# ---------------------------------------------------------------- time series
+def daily_sales_calendar_filled(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_sales_calendar_filled(daily_sales_kpi(spark, source_dir))
+
+
+def store_weekday_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_weekday_pivot(fact_sales(spark, source_dir))
+
+
+def store_month_year_over_year(spark: SparkSession, source_dir: str,
+                               year: int = 2024) -> DataFrame:
+    return reports.store_month_year_over_year(fact_sales(spark, source_dir), year)
+
+
+def store_inactive_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_inactive_days(fact_sales(spark, source_dir))
+
+
+def _store_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_daily_sales(fact_sales(spark, source_dir))
+
+
+def store_running_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_running_sales(_store_daily(spark, source_dir))
+
+
+def store_sales_7day_moving_avg(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_sales_7day_moving_avg(_store_daily(spark, source_dir))
+
+
+def store_day_over_day_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_day_over_day_change(_store_daily(spark, source_dir))
+
+
+def store_share_of_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.store_share_of_day(_store_daily(spark, source_dir))
+
+
+def anomalous_store_days(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.anomalous_store_days(_store_daily(spark, source_dir))
+
+
+def top_stores_per_day(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    fact = fact_sales(spark, source_dir)
+    return reports.top_stores_per_day(
+        analytics.rank_in_day(analytics.store_day_totals(fact)), k
+    )
+
+
+def top_products_per_store_month(spark: SparkSession, source_dir: str,
+                                 k: int = 5) -> DataFrame:
+    return reports.top_products_per_store_month(fact_sales(spark, source_dir), k)
+
+
+# ---------------------------------------------------------------- sales cuts
+def monthly_sales_kpi(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.monthly_sales_kpi(fact_sales(spark, source_dir))
+
+
+def daily_category_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reports.daily_category_sales(w.stg_sales_transaction, w.dim_product)
+
+
+def daily_region_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.daily_region_sales(fact_sales(spark, source_dir))
+
+
+def sales_rollup_region_city_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.sales_rollup_region_city_store(fact_sales(spark, source_dir))
+
+
+def sales_by_gender_city(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reports.sales_by_gender_city(w.stg_sales_transaction, w.dim_customer)
+
+
+def product_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.product_monthly_sales(fact_sales(spark, source_dir))
+
+
+def unit_price_vs_list_price(spark: SparkSession, source_dir: str) -> DataFrame:
+    w = _warehouse(spark, source_dir)
+    return reports.unit_price_vs_list_price(w.stg_sales_transaction, w.dim_product)
+
+
+def price_outlier_lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.price_outlier_lines(stg_sales_transaction(spark, source_dir))
+
+
+def backfill_daily_store_sales(spark: SparkSession, source_dir: str,
+                               date_from: dt.date = dt.date(2024, 12, 1),
+                               date_to: dt.date = dt.date(2024, 12, 31),
+                               table_root: str | None = None) -> DataFrame:
+    """Rebuild the stored daily store sales for a date range only."""
+    root = table_root or new_run_dir(spark, "daily_store_sales")
+    return delivery.backfill_daily_store_sales(fact_sales(spark, source_dir), root,
+                                               date_from, date_to)
+
+
+def publish_fact_sales_partitioned(spark: SparkSession, source_dir: str,
+                                   table_root: str | None = None) -> DataFrame:
+    """Store the fact partitioned by sale month; returns the stored rows."""
+    root = table_root or new_run_dir(spark, "fact_sales_by_month")
+    return delivery.publish_fact_partitioned(fact_sales(spark, source_dir), root)

@@ -164,11 +164,15 @@ def split_sales(lines: DataFrame, refused: DataFrame | None = None):
     """(accepted, quarantined) rows of typed lines.
 
     The refused-file list has one row per file, far fewer than lines; it is
-    broadcast when its checked size allows, so the lines are never
-    shuffled for this step."""
+    stored once, and broadcast when its checked size allows, so the lines
+    are never shuffled for this step. Pass an already stored ``refused``
+    report to reuse it."""
     if refused is None:
-        refused = refused_files(lines)
-    names = small_side(refused.select("file_name"), what="refused sales files")
+        names = small_side(refused_files(lines).select("file_name"),
+                           what="refused sales files")
+    else:
+        names = small_side(refused.select("file_name"), what="refused sales files",
+                           materialize=False)
     accepted = lines.join(names, "file_name", "left_anti")
     quarantined = lines.join(names, "file_name", "left_semi")
     return accepted, quarantined
