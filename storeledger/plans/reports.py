@@ -102,8 +102,9 @@ def customer_rfm_scores(features: DataFrame) -> DataFrame:
     scored = attach_totals(scored, totals)
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary",
-        (F.lit(5) - F.floor(F.lit(5) * F.col("_r_below") / F.col("_n"))).cast("int")
-        .alias("r_score"),
+        # A NULL recency (sales without dates) has no customer below it.
+        (F.lit(5) - F.floor(F.lit(5) * F.coalesce(F.col("_r_below"), F.lit(0)) / F.col("_n")))
+        .cast("int").alias("r_score"),
         (F.lit(1) + F.floor(F.lit(5) * F.col("_f_below") / F.col("_n"))).cast("int")
         .alias("f_score"),
         F.when(
