@@ -4,6 +4,10 @@ A date cell is read from the text before its first space or 'T', so times
 and UTC offsets never shift the calendar day. That text must be
 year-month-day with '-' or '/' separators, or month/day/year, with one- or
 two-digit month and day parts, and it must name a real calendar date.
+
+Each layout is recognised by one pattern and rewritten to year-month-day;
+Spark's string-to-date cast then rejects impossible dates such as
+2023-02-29, without per-row exceptions.
 """
 
 from __future__ import annotations
@@ -11,46 +15,28 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YMD = r"^([0-9]{4})([-/])([0-9]{1,2})\2([0-9]{1,2})$"
+_YMD = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}$"
 _MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
 def date_part_text(col: Column) -> Column:
     """The text before the first space or 'T'."""
-    return F.regexp_extract(col, r"^([^ T]*)", 1)
-
-
-def _iso_text(col: Column) -> Column:
-    """Rewrite an accepted layout as zero-padded yyyy-MM-dd text, or NULL."""
-    part = date_part_text(col)
-    ymd = F.when(
-        part.rlike(_YMD),
-        F.format_string(
-            "%s-%s-%s",
-            F.regexp_extract(part, _YMD, 1),
-            F.lpad(F.regexp_extract(part, _YMD, 3), 2, "0"),
-            F.lpad(F.regexp_extract(part, _YMD, 4), 2, "0"),
-        ),
-    )
-    mdy = F.when(
-        part.rlike(_MDY),
-        F.format_string(
-            "%s-%s-%s",
-            F.regexp_extract(part, _MDY, 3),
-            F.lpad(F.regexp_extract(part, _MDY, 1), 2, "0"),
-            F.lpad(F.regexp_extract(part, _MDY, 2), 2, "0"),
-        ),
-    )
-    return F.coalesce(ymd, mdy)
+    return F.regexp_extract(col, "^([^ T]*)", 1)
 
 
 def parse_calendar_date(col: Column) -> Column:
     """The calendar date of a non-NULL cell, or NULL when it is not a valid
-    date. Impossible dates such as 2023-02-29 are NULL."""
-    return F.try_to_date(_iso_text(col), "yyyy-MM-dd")
+    date."""
+    part = date_part_text(col)
+    iso = F.when(part.rlike(_YMD), F.translate(part, "/", "-")).when(
+        part.rlike(_MDY), F.regexp_replace(part, _MDY, "$3-$1-$2")
+    )
+    return iso.try_cast("date")
 
 
-def bad_date(col: Column) -> Column:
+def bad_date(col: Column, parsed: Column | None = None) -> Column:
     """True where a non-NULL cell fails the date rule (such a cell makes a
-    strict loader refuse the whole load)."""
-    return col.isNotNull() & parse_calendar_date(col).isNull()
+    strict loader refuse the whole load). Pass the already ``parsed`` date
+    to avoid parsing twice."""
+    parsed = parse_calendar_date(col) if parsed is None else parsed
+    return col.isNotNull() & parsed.isNull()

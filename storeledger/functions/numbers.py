@@ -56,3 +56,18 @@ def parse_quantity(col: Column) -> Column:
     their file with :func:`quantity_is_bad`."""
     probe = _quantity_probe(col)
     return F.when(~quantity_is_bad(col) & probe.isNotNull(), probe.cast("int"))
+
+
+def quantity_probe(col: Column) -> Column:
+    """``struct(value decimal(38,18), bad boolean)`` for a quantity cell.
+
+    ``value`` is the number (NULL for non-numbers); ``bad`` is true for a
+    fractional or out-of-range number. Built from one pattern check and two
+    casts, for loaders that need both the value and the flag."""
+    numeric = is_number(col)
+    value = F.when(numeric, col.try_cast(QUANTITY_PROBE_TYPE))
+    as_double = F.when(numeric, col.try_cast("double"))
+    out_of_range = (as_double > F.lit(INT_MAX)) | (as_double < F.lit(INT_MIN))
+    fractional = value != F.floor(value)
+    bad = F.coalesce(out_of_range, F.lit(False)) | F.coalesce(fractional, F.lit(False))
+    return F.struct(value.alias("value"), bad.alias("bad"))

@@ -19,6 +19,7 @@ from storeledger.operators.broadcast import broadcast_if_small
 from storeledger.operators.pairs import basket_pairs
 from storeledger.operators.ranking import attach_totals, count_below
 from storeledger.plans.staging import line_amount
+from storeledger.session import work_dir
 
 DELIVERY_DAY = r"_([0-9]{8})\.[^.]*$"
 
@@ -93,6 +94,10 @@ def customer_rfm_scores(features: DataFrame) -> DataFrame:
             F.first("monetary").alias("monetary"),
         )
     )
+    # One row per buying customer, stored once: the three exact rankings
+    # below each read it, and must not each recompute the fact.
+    work_dir(features.sparkSession)
+    buyers = buyers.checkpoint(eager=True)
     totals = buyers.agg(
         F.count(F.lit(1)).alias("_n"), F.count("monetary").alias("_m")
     )

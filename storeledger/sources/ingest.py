@@ -21,10 +21,10 @@ from storeledger.functions import (
     null_if_token,
     parse_calendar_date,
     parse_decimal,
-    parse_quantity,
-    quantity_is_bad,
 )
+from storeledger.functions.numbers import quantity_probe
 from storeledger.operators.broadcast import small_side
+from storeledger.session import work_dir
 from storeledger.sources import raw
 from storeledger.sources.headers import (
     HeaderError,
@@ -98,36 +98,56 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
     The price layout is chosen per feed from its columns: ``total_price``
     wins when present, otherwise the amount is quantity times
     ``unit_price``. Returns the typed sales columns plus ``bad_date`` and
-    ``bad_quantity`` flags."""
+    ``bad_quantity`` flags. Each cell is parsed once: a first projection
+    holds the parsed values, the second derives flags and types from them
+    (Spark keeps non-trivial expressions that are used twice in their own
+    projection rather than inlining them)."""
     df = normalize_headers(df)
     require_columns(df, raw.SALES_KEY_COLUMNS + ("file_name",), feed)
     if "total_price" in df.columns:
+        price_cell = null_if_token(F.col("total_price"))
         layout = "total"
     elif "unit_price" in df.columns:
+        price_cell = null_if_token(F.col("unit_price"))
         layout = "unit"
     else:
         raise HeaderError(
             f"{feed}: needs total_price or unit_price; found {list(df.columns)}"
         )
-    date_cell = null_if_token(F.col("transaction_date"))
-    qty_cell = null_if_token(F.col("quantity"))
-    quantity = parse_quantity(qty_cell)
+    # Layer 1: null tokens to NULL, once per cell.
+    cleaned = df.select(
+        *[null_if_token(F.col(c)).alias(c) for c in raw.SALES_KEY_COLUMNS],
+        price_cell.alias("_price_text"),
+        F.col("file_name"),
+    )
+    # Layer 2: parse each cleaned cell once.
+    parsed = cleaned.select(
+        "transaction_id",
+        F.col("transaction_date").alias("_date_cell"),
+        parse_calendar_date(F.col("transaction_date")).alias("transaction_date"),
+        "customer_id",
+        "product_id",
+        "store_id",
+        quantity_probe(F.col("quantity")).alias("_qty"),
+        parse_decimal(F.col("_price_text"), PRICE_TYPE).alias("_price"),
+        "file_name",
+    )
+    quantity = F.when(~F.col("_qty.bad"), F.col("_qty.value").cast("int"))
     if layout == "total":
-        total = parse_decimal(null_if_token(F.col("total_price")), PRICE_TYPE)
+        total = F.col("_price")
     else:
-        unit = parse_decimal(null_if_token(F.col("unit_price")), PRICE_TYPE)
-        total = (quantity * unit).try_cast(PRICE_TYPE)
-    return df.select(
-        null_if_token(F.col("transaction_id")).alias("transaction_id"),
-        parse_calendar_date(date_cell).alias("transaction_date"),
-        null_if_token(F.col("customer_id")).alias("customer_id"),
-        null_if_token(F.col("product_id")).alias("product_id"),
-        null_if_token(F.col("store_id")).alias("store_id"),
+        total = (quantity * F.col("_price")).try_cast(PRICE_TYPE)
+    return parsed.select(
+        "transaction_id",
+        "transaction_date",
+        "customer_id",
+        "product_id",
+        "store_id",
         quantity.alias("quantity"),
         total.alias("total_price"),
-        F.col("file_name"),
-        bad_date(date_cell).alias("bad_date"),
-        quantity_is_bad(qty_cell).alias("bad_quantity"),
+        "file_name",
+        bad_date(F.col("_date_cell"), F.col("transaction_date")).alias("bad_date"),
+        F.col("_qty.bad").alias("bad_quantity"),
     )
 
 
@@ -181,7 +201,17 @@ def split_sales(lines: DataFrame, refused: DataFrame | None = None):
 TYPED_SALES_COLUMNS = [f.name for f in raw.SALES_TYPED.fields]
 
 
+def stored_sales_lines(total_layout: DataFrame, unit_layout: DataFrame) -> DataFrame:
+    """Typed and flagged lines of both layouts, typed once and stored in the
+    checkpoint folder. Accepting or refusing a file needs all of its rows
+    first; storing the typed lines lets the file status and the accepted
+    rows both read them without parsing the delivered text twice, and cuts
+    the lineage so a lost executor never re-parses it."""
+    work_dir(total_layout.sparkSession)
+    return all_sales_lines(total_layout, unit_layout).checkpoint(eager=True)
+
+
 def type_sales(total_layout: DataFrame, unit_layout: DataFrame) -> DataFrame:
     """The typed raw sales table: rows of accepted files of both layouts."""
-    accepted, _ = split_sales(all_sales_lines(total_layout, unit_layout))
+    accepted, _ = split_sales(stored_sales_lines(total_layout, unit_layout))
     return accepted.select(*TYPED_SALES_COLUMNS)

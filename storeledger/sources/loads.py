@@ -48,7 +48,7 @@ def load_sales(total_layout: DataFrame, unit_layout: DataFrame, root: str,
     delivered rows of refused files to ``quarantine_root``.
 
     Returns ``(stored rows, refused-file report)``."""
-    lines = ingest.all_sales_lines(total_layout, unit_layout)
+    lines = ingest.stored_sales_lines(total_layout, unit_layout)
     report = ingest.refused_files(lines)
     report = report.checkpoint(eager=True)
     accepted, _ = ingest.split_sales(lines, report)
