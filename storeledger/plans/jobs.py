@@ -13,7 +13,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storeledger.plans import analytics, delivery, quality, refresh, reports
+from storeledger.plans import (
+    analytics, baskets, delivery, models, quality, refresh, reports, sketches,
+)
 from storeledger.plans.warehouse import Warehouse
 from storeledger.session import new_run_dir
 from storeledger.sources import ingest, loads, raw
@@ -340,3 +342,72 @@ def publish_fact_sales_partitioned(spark: SparkSession, source_dir: str,
     """Store the fact partitioned by sale month; returns the stored rows."""
     root = table_root or new_run_dir(spark, "fact_sales_by_month")
     return delivery.publish_fact_partitioned(fact_sales(spark, source_dir), root)
+
+
+# ---------------------------------------------------------------- sketches
+def approx_daily_unique_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct customers per day from fixed-size HLL sketches."""
+    return sketches.approx_daily_unique_customers(fact_sales(spark, source_dir))
+
+
+def approx_store_basket_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Median and 90th percentile basket value per store."""
+    return sketches.approx_store_basket_quantiles(stg_sales_transaction(spark, source_dir))
+
+
+def approx_top_products(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Products on at least one percent of sales lines."""
+    return sketches.approx_top_products(stg_sales_transaction(spark, source_dir))
+
+
+def sample_sales_by_store(spark: SparkSession, source_dir: str,
+                          fraction: float = 0.01) -> DataFrame:
+    """A one-percent Bernoulli sample of staged lines."""
+    return sketches.sample_sales_by_store(stg_sales_transaction(spark, source_dir), fraction)
+
+
+# ---------------------------------------------------------------- basket mining
+def frequent_itemsets(spark: SparkSession, source_dir: str,
+                      min_support: float = 0.001) -> DataFrame:
+    """Product sets bought together in at least the support threshold."""
+    sets, _ = baskets.frequent_itemsets(stg_sales_transaction(spark, source_dir), min_support)
+    return sets
+
+
+def association_rules(spark: SparkSession, source_dir: str, min_support: float = 0.001,
+                      min_confidence: float = 0.1) -> DataFrame:
+    """'Customers who buy these also buy that' rules from the frequent sets."""
+    sets, total = baskets.frequent_itemsets(stg_sales_transaction(spark, source_dir),
+                                            min_support)
+    return baskets.association_rules(sets, total, min_confidence)
+
+
+# ---------------------------------------------------------------- models
+def customer_segments_kmeans(spark: SparkSession, source_dir: str,
+                             as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+    """Five customer segments by standardized log recency, frequency and
+    monetary value."""
+    return models.customer_segments(customer_rfm_scores(spark, source_dir, as_of))
+
+
+def churn_prediction(spark: SparkSession, source_dir: str,
+                     cutoff: dt.date = dt.date(2024, 10, 1)) -> DataFrame:
+    """Churn probability per customer active before the cutoff."""
+    return models.churn_prediction(fact_sales(spark, source_dir), cutoff)
+
+
+def store_demand_forecast(spark: SparkSession, source_dir: str,
+                          start: dt.date = dt.date(2024, 12, 4)) -> DataFrame:
+    """Four-week daily revenue forecast per store."""
+    return models.store_demand_forecast(fact_sales(spark, source_dir), start)
+
+
+def product_recommendations(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Ten unbought products per customer from an ALS purchase model."""
+    return models.product_recommendations(fact_sales(spark, source_dir), k)
+
+
+def customer_lifetime_value(spark: SparkSession, source_dir: str,
+                            as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+    """Predicted customer spend over the next twelve months."""
+    return models.customer_lifetime_value(fact_sales(spark, source_dir), as_of)
