@@ -411,3 +411,20 @@ def customer_lifetime_value(spark: SparkSession, source_dir: str,
                             as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
     """Predicted customer spend over the next twelve months."""
     return models.customer_lifetime_value(fact_sales(spark, source_dir), as_of)
+
+
+# ---------------------------------------------------------------- export
+def export_analytics_jdbc(spark: SparkSession, source_dir: str, url: str,
+                          properties: dict[str, str] | None = None,
+                          schema: str = "analytics",
+                          as_of: dt.date = analytics.DEFAULT_AS_OF) -> list[str]:
+    """Replace the rows of the three analytics tables in an external SQL
+    warehouse reached at ``url``, keeping its table definitions."""
+    from storeledger.sources import jdbc
+
+    w = _warehouse(spark, source_dir)
+    return jdbc.export_tables({
+        "daily_sales_kpi": w.daily_sales_kpi(),
+        "daily_store_sales": w.daily_store_sales(),
+        "customer_features": w.customer_features(as_of),
+    }, url, schema, properties)
