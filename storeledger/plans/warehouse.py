@@ -53,6 +53,28 @@ class Warehouse:
             **kwargs,
         )
 
+    @classmethod
+    def from_published(cls, spark: SparkSession, raw_root: str, **kwargs) -> "Warehouse":
+        """Read the typed raw tables published by the load jobs under
+        ``raw_root`` (``<raw_root>/<table>``, newest committed version).
+
+        This is the production path: text is typed once when it is loaded,
+        and every later job reads the stored typed rows, with column pruning
+        and predicate pushdown into their Parquet files."""
+        from storeledger.sources import tables
+
+        def current(name, schema):
+            return lambda: tables.read_current(spark, f"{raw_root}/{name}", schema).select(
+                *[f.name for f in schema.fields])
+
+        return cls(
+            current(raw.CUSTOMERS, raw.CUSTOMERS_TYPED),
+            current(raw.PRODUCTS, raw.PRODUCTS_TYPED),
+            current(raw.STORES, raw.STORES_TYPED),
+            current(raw.SALES_TOTAL, raw.SALES_TYPED),
+            **kwargs,
+        )
+
     @property
     def customers_raw(self) -> DataFrame:
         return self._source("customers")

@@ -94,3 +94,23 @@ def sales_load_audit(total_layout: DataFrame, unit_layout: DataFrame) -> DataFra
         F.when(F.col("offending") > 0, "refused").otherwise("loaded").alias("status"),
         "rows", "null_token_cells", "junk_quantity", "junk_price",
     )
+
+
+def load_all(spark, source_dir: str, raw_root: str) -> dict[str, DataFrame]:
+    """Load the four feeds from the landed text tables of ``source_dir`` into
+    typed tables under ``raw_root`` (sales quarantine beside them); returns
+    the stored tables. Feeds are loaded one after another; each replaces its
+    table atomically, so a failure keeps that table's previous rows."""
+    stored = {
+        raw.CUSTOMERS: load_customers(raw.read_raw(spark, source_dir, raw.CUSTOMERS),
+                                      f"{raw_root}/{raw.CUSTOMERS}"),
+        raw.PRODUCTS: load_products(raw.read_raw(spark, source_dir, raw.PRODUCTS),
+                                    f"{raw_root}/{raw.PRODUCTS}"),
+        raw.STORES: load_stores(raw.read_raw(spark, source_dir, raw.STORES),
+                                f"{raw_root}/{raw.STORES}"),
+    }
+    sales, _ = load_sales(raw.read_raw(spark, source_dir, raw.SALES_TOTAL),
+                          raw.read_raw(spark, source_dir, raw.SALES_UNIT),
+                          f"{raw_root}/{raw.SALES_TOTAL}", f"{raw_root}/quarantine")
+    stored[raw.SALES_TOTAL] = sales
+    return stored

@@ -88,3 +88,16 @@ def test_restatement_rule_keeps_null_keys(spark):
     with_null = sales.unionByName(sales.limit(1).withColumn("product_id", F.lit(None)))
     merged = reports.merge_sales_restatements(with_null)
     assert merged.count() == sales.count() + 1
+
+
+def test_published_raw_tables_give_the_same_warehouse(spark, test_data_dir, scratch):
+    import os
+
+    from storeledger.sources import loads
+
+    source = os.path.join(test_data_dir, "sf0.001")
+    loads.load_all(spark, source, f"{scratch}/raw")
+    published = Warehouse.from_published(spark, f"{scratch}/raw")
+    landed = Warehouse.from_landed(spark, source)
+    assert rows(published.daily_sales_kpi()) == rows(landed.daily_sales_kpi())
+    assert rows(published.customer_features()) == rows(landed.customer_features())
