@@ -428,3 +428,8 @@ def export_analytics_jdbc(spark: SparkSession, source_dir: str, url: str,
         "daily_store_sales": w.daily_store_sales(),
         "customer_features": w.customer_features(as_of),
     }, url, schema, properties)
+
+
+def store_basket_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Baskets, lines and basket value per store and month."""
+    return reports.store_basket_stats(stg_sales_transaction(spark, source_dir))

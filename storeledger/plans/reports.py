@@ -674,3 +674,28 @@ def merge_sales_restatements(sales: DataFrame) -> DataFrame:
     return joined.where(
         F.col("_latest").isNull() | (F.col("file_name") == F.col("_latest.f"))
     ).select(*sales.columns)
+
+
+def store_basket_stats(sales: DataFrame) -> DataFrame:
+    """Per store and sale month: baskets (transactions), lines, total basket
+    value, the average value of valued baskets and the average lines per
+    basket. Baskets are aggregated first, so a store's month is summarised
+    from one row per basket."""
+    per_basket = (
+        sales.where(F.col("store_id").isNotNull() & F.col("transaction_id").isNotNull())
+        .groupBy("store_id", month_of(F.col("transaction_date")).alias("month"),
+                 "transaction_id")
+        .agg(F.count(F.lit(1)).alias("_lines"), F.sum(line_amount()).alias("_value"))
+    )
+    per = per_basket.groupBy("store_id", "month").agg(
+        F.count(F.lit(1)).alias("baskets"),
+        F.sum("_lines").alias("lines"),
+        F.sum("_value").cast("decimal(28,2)").alias("total_value"),
+        F.count("_value").alias("_valued"),
+    )
+    return per.select(
+        "store_id", "month", "baskets", "lines", "total_value",
+        F.when(F.col("_valued") > 0, F.col("total_value") / F.col("_valued"))
+        .alias("avg_basket_value"),
+        (F.col("lines") / F.col("baskets")).cast("double").alias("avg_lines"),
+    )
