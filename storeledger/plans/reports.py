@@ -101,10 +101,24 @@ def customer_rfm_scores(features: DataFrame) -> DataFrame:
     totals = buyers.agg(
         F.count(F.lit(1)).alias("_n"), F.count("monetary").alias("_m")
     )
-    scored = count_below(buyers, "recency_days", "_r_below")
-    scored = count_below(scored, "frequency", "_f_below")
-    scored = count_below(scored, "monetary", "_m_below")
-    scored = attach_totals(scored, totals)
+    # The three metrics are ranked together: one long table of
+    # (metric, value) ranked within each metric, then pivoted back.
+    long = buyers.select(
+        "customer_id",
+        F.explode(F.array(
+            F.struct(F.lit("r").alias("metric"),
+                     F.col("recency_days").cast("decimal(38,2)").alias("value")),
+            F.struct(F.lit("f").alias("metric"),
+                     F.col("frequency").cast("decimal(38,2)").alias("value")),
+            F.struct(F.lit("m").alias("metric"),
+                     F.col("monetary").cast("decimal(38,2)").alias("value")),
+        )).alias("_m"),
+    ).select("customer_id", "_m.metric", "_m.value")
+    below = count_below(long, "value", "_below", ["metric"]).groupBy("customer_id").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("_below"))).alias(f"_{m}_below")
+          for m in ("r", "f", "m")]
+    )
+    scored = attach_totals(buyers.join(below, "customer_id"), totals)
     return scored.select(
         "customer_id", "recency_days", "frequency", "monetary",
         # A NULL recency (sales without dates) has no customer below it.
