@@ -26,27 +26,44 @@ def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
 
 
 # ---------------------------------------------------------------- loading
-def ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed raw customer table from the landed customer snapshot."""
-    return ingest.type_customers(raw.read_raw(spark, source_dir, raw.CUSTOMERS))
+def _raw_root(spark: SparkSession, raw_root: str | None) -> str:
+    return raw_root or new_run_dir(spark, "raw")
 
 
-def ingest_products(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed raw product table from the landed catalogue."""
-    return ingest.type_products(raw.read_raw(spark, source_dir, raw.PRODUCTS))
+def ingest_customers(spark: SparkSession, source_dir: str,
+                     raw_root: str | None = None) -> DataFrame:
+    """Load the landed customer snapshot into the typed raw customer table
+    (a new committed version under ``raw_root``); returns the stored rows."""
+    return loads.load_customers(raw.read_raw(spark, source_dir, raw.CUSTOMERS),
+                                f"{_raw_root(spark, raw_root)}/{raw.CUSTOMERS}")
 
 
-def ingest_stores(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed raw store table: four known columns, extras dropped."""
-    return ingest.type_stores(raw.read_raw(spark, source_dir, raw.STORES))
+def ingest_products(spark: SparkSession, source_dir: str,
+                    raw_root: str | None = None) -> DataFrame:
+    """Load the landed catalogue into the typed raw product table."""
+    return loads.load_products(raw.read_raw(spark, source_dir, raw.PRODUCTS),
+                               f"{_raw_root(spark, raw_root)}/{raw.PRODUCTS}")
 
 
-def ingest_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The typed raw sales table: accepted files of both layouts."""
-    return ingest.type_sales(
+def ingest_stores(spark: SparkSession, source_dir: str,
+                  raw_root: str | None = None) -> DataFrame:
+    """Load the landed store list into the typed raw store table: four known
+    columns, extras dropped."""
+    return loads.load_stores(raw.read_raw(spark, source_dir, raw.STORES),
+                             f"{_raw_root(spark, raw_root)}/{raw.STORES}")
+
+
+def ingest_sales(spark: SparkSession, source_dir: str,
+                 raw_root: str | None = None) -> DataFrame:
+    """Load accepted sales files of both layouts into the typed raw sales
+    table, quarantining refused files; returns the stored rows."""
+    root = _raw_root(spark, raw_root)
+    stored, _ = loads.load_sales(
         raw.read_raw(spark, source_dir, raw.SALES_TOTAL),
         raw.read_raw(spark, source_dir, raw.SALES_UNIT),
+        f"{root}/{raw.SALES_TOTAL}", f"{root}/quarantine",
     )
+    return stored
 
 
 # ---------------------------------------------------------------- staging
