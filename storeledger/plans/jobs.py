@@ -18,7 +18,7 @@ from storeledger.plans import (
 )
 from storeledger.plans.warehouse import Warehouse
 from storeledger.session import new_run_dir
-from storeledger.sources import ingest, loads, raw
+from storeledger.sources import loads, raw
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:

@@ -2,7 +2,6 @@ import itertools
 import random
 from collections import Counter
 
-from pyspark.sql import functions as F
 
 from storeledger.operators.pairs import basket_pairs
 from storeledger.operators.ranking import count_below
