@@ -32,7 +32,7 @@ class Workspace:
         finally:
             self.spark.conf.set(CLEANUP, before)
         self._made.add(path)
-        return self.spark.read.schema(self.spark.read.parquet(path).schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, name: str) -> None:
         """Remove a table that this run stored and needs no longer."""
