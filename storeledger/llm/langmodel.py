@@ -24,6 +24,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.llm.joins import join_frequent
 from storeledger.llm.labelled import held_out
 from storeledger.llm.packed import chunks, deal, gathered
 from storeledger.llm.tables import Workspace, one_row_per_id, read, text_bytes
@@ -33,6 +34,8 @@ END = np.uint64(0x454E44)
 #: Counts up to this are discounted.
 CUTOFF = 5
 BUCKET_BYTES = 12_000_000
+#: Scoring takes the n-grams in this many turns, so that only a part of them is on disk at a time.
+TURNS = 2
 #: An n-gram is frequent if it makes up more than this share of all; so there are at most 200,000 of each order.
 FREQUENT = 1 / 200_000
 
@@ -109,14 +112,6 @@ def _discounted(numbers: dict[int, int]) -> Column:
     return F.when(F.col("n") <= CUTOFF, F.col("n") * F.get(table, F.col("n").cast("int") - 1)).otherwise(F.col("n").cast("double"))
 
 
-def _lookup(rows: DataFrame, table: DataFrame, key: str, frequent: Column) -> DataFrame:
-    """``rows`` joined to ``table`` on ``key``. Rows with a frequent key, of
-    which there may be very many, meet a broadcast of those few keys."""
-    few = F.broadcast(table.where(frequent).drop("total"))
-    rest = rows.join(F.broadcast(table.where(frequent).select(key)), key, "left_anti")
-    return rows.join(few, key).unionByName(rest.join(table.where(~frequent).drop("total"), key))
-
-
 class KatzModel:
     """Tables of an n-gram model, kept in the session's work folder.
 
@@ -152,7 +147,7 @@ class KatzModel:
         for level in range(2, self.order + 1):
             known = counts.where((F.col("level") == level) & F.col("name").isNotNull()).withColumn("mass", _discounted(numbers[level])).select("name", "first", "last", "n", "mass")
             below = lower.select(F.col("name").alias("last"), F.col("p").alias("below"), F.col("n").alias("total"))
-            rows = self.space.store(_lookup(known, below, "last", F.col("total") > self.frequent), f"known-{level}")
+            rows = self.space.store(join_frequent(known, below, ["last"], F.col("total") > self.frequent).drop("total"), f"known-{level}")
             # A context whose words all keep their full counts gets one more, for the unseen.
             context = rows.groupBy("first").agg(F.sum("mass").alias("mass"), F.sum("below").alias("below")).join(
                 lower.select(F.col("name").alias("first"), F.col("n").alias("total")), "first")
@@ -161,13 +156,16 @@ class KatzModel:
                 (1 - F.col("mass") / whole_context) / (1 - F.col("below"))).alias("backoff")), f"contexts-{level}")
             tables.append(self._with_backoff(lower, context, level - 1))
             p = F.col("mass") / F.col("whole")
-            lower = _lookup(rows, context, "first", F.col("total") > self.frequent).select(
+            lower = join_frequent(rows, context, ["first"], F.col("total") > self.frequent).select(
                 "name", "n", p.alias("p"), (F.log(p) - F.col("backoff") - F.log("below")).alias("term"))
         tables.append(lower.select(F.lit(self.order).alias("level"), "name", "n", "term"))
         terms = tables[0]
         for table in tables[1:]:
             terms = terms.unionByName(table)
-        return self.space.store(terms.withColumn("term", F.col("term").cast("float")), "terms", partition_by="level")
+        stored = self.space.store(terms.withColumn("term", F.col("term").cast("float")), "terms", partition_by="level")
+        for name in ("counts", *(f"{part}-{k}" for part in ("known", "contexts") for k in range(2, self.order + 1))):
+            self.space.drop(name)
+        return stored
 
     @staticmethod
     def _with_backoff(lower: DataFrame, context: DataFrame, level: int) -> DataFrame:
@@ -185,14 +183,18 @@ class KatzModel:
         few = self.terms.where(F.col("n") > self.frequent).select("name", "n", "term", "level").orderBy(F.col("name")).toArrow()
         frequent = spark.sparkContext.broadcast((
             few["name"].to_numpy(), _base(few["n"].to_numpy(), few["level"].to_numpy()), few["term"].to_numpy().astype(float), few["level"].to_numpy() == 1))
-        parts = documents.mapInArrow(
-            partial(_score_part, order=self.order, buckets=self.buckets, frequent=frequent),
-            "bucket long, name binary, doc binary, owner binary, sums binary")
         rest = self.terms.where(F.col("n") <= self.frequent).withColumn(
             "bucket", _bucket(F.col("name"), self.buckets)).select("bucket", "level", "name", "n", "term")
-        sums = parts.groupBy("bucket").cogroup(rest.groupBy("bucket")).applyInArrow(
-            _score_bucket, "doc_id long, n_tokens double, n_known double, base double, term double")
-        whole = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "term")])
+        names, sums = ("n_tokens", "n_known", "base", "term"), None
+        for turn in range(TURNS):
+            parts = documents.mapInArrow(
+                partial(_score_part, order=self.order, buckets=self.buckets, frequent=frequent, turn=turn),
+                "bucket long, name binary, doc binary, owner binary, sums binary")
+            found = parts.groupBy("bucket").cogroup(rest.where(F.col("bucket") % TURNS == turn).groupBy("bucket")).applyInArrow(
+                _score_bucket, "doc_id long, n_tokens double, n_known double, base double, term double")
+            found = self.space.store(found.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in names]), f"sums-{turn}")
+            sums = found if sums is None else sums.unionByName(found)
+        whole = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in names])
         return whole.withColumn("term", F.col("term") + (F.col("n_tokens") - F.col("n_known")) * F.lit(self.unknown))
 
 
@@ -209,20 +211,23 @@ def _sums(owner: np.ndarray, size: int, values: list[np.ndarray]) -> np.ndarray:
     return np.stack([np.bincount(owner, v, minlength=size) for v in values])
 
 
-def _score_part(batches: Iterator[pa.RecordBatch], order: int, buckets: int, frequent: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Sums over frequent n-grams, and the other n-grams by bucket."""
+def _score_part(batches: Iterator[pa.RecordBatch], order: int, buckets: int, frequent: Broadcast, turn: int) -> Iterator[pa.RecordBatch]:
+    """Sums over frequent n-grams, and the other n-grams by bucket, for the
+    buckets whose turn it is."""
     names, base, term, single = frequent.value
     for number, (texts, ids) in enumerate(chunks(batches, "text", "doc_id")):
         ids, sums = np.array(ids, dtype=np.int64), np.zeros((4, len(texts)))
         for level, (first, last, owner) in enumerate(grams(texts, order), 1):
             name = _name(first, last, level).view(np.int64)
-            if level == 1:
+            if level == 1 and turn == 0:
                 sums[0] += np.bincount(owner, minlength=len(texts))
+            bucket = (name.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+            now = bucket % TURNS == turn
+            name, owner, bucket = name[now], owner[now], bucket[now]
             at = np.minimum(np.searchsorted(names, name), max(0, len(names) - 1))
             hit = names[at] == name if len(names) else np.zeros(len(name), bool)
             sums[1:] += _sums(owner[hit], len(texts), [single[at[hit]], base[at[hit]], term[at[hit]]])
-            name, owner = name[~hit], owner[~hit]
-            part = deal((name.view(np.uint64) % np.uint64(buckets)).astype(np.int64), name=name, doc=ids[owner])
+            part = deal(bucket[~hit], name=name[~hit], doc=ids[owner[~hit]])
             empty = pa.array([b""] * part.num_rows, pa.binary())
             yield pa.RecordBatch.from_arrays([*part.columns, empty, empty], names=[*part.schema.names, "owner", "sums"])
         yield pa.RecordBatch.from_arrays(
