@@ -33,7 +33,7 @@ from storeledger.llm.words import pair, words
 END = np.uint64(0x454E44)
 #: Counts up to this are discounted.
 CUTOFF = 5
-BUCKET_BYTES = 12_000_000
+BUCKET_BYTES = 8_000_000
 #: Scoring takes the n-grams in this many turns, so that only a part of them is on disk at a time.
 TURNS = 2
 #: An n-gram is frequent if it makes up more than this share of all; so there are at most 200,000 of each order.
@@ -191,8 +191,10 @@ class KatzModel:
                 partial(_score_part, order=self.order, buckets=self.buckets, frequent=frequent, turn=turn),
                 "bucket long, name binary, doc binary, owner binary, sums binary")
             found = parts.groupBy("bucket").cogroup(rest.where(F.col("bucket") % TURNS == turn).groupBy("bucket")).applyInArrow(
-                _score_bucket, "doc_id long, n_tokens double, n_known double, base double, term double")
-            found = self.space.store(found.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in names]), f"sums-{turn}")
+                _scoring(self.buckets), "bucket long, doc binary, n_tokens binary, n_known binary, base binary, term binary")
+            found = found.groupBy("bucket").applyInArrow(
+                lambda rows: _add(rows), "doc_id long, n_tokens double, n_known double, base double, term double")
+            found = self.space.store(found, f"sums-{turn}")
             sums = found if sums is None else sums.unionByName(found)
         whole = sums.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in names])
         return whole.withColumn("term", F.col("term") + (F.col("n_tokens") - F.col("n_known")) * F.lit(self.unknown))
@@ -235,23 +237,32 @@ def _score_part(batches: Iterator[pa.RecordBatch], order: int, buckets: int, fre
             names=["bucket", "name", "doc", "owner", "sums"])
 
 
-def _score_bucket(parts: pa.Table, terms: pa.Table) -> pa.Table:
-    """Sums by document over the n-grams of a bucket."""
-    ids, sums = [np.zeros(0, np.int64)], [np.zeros((0, 4))]
-    if parts.num_rows:
-        ids.append(gathered(parts, "owner", np.int64))
-        sums.append(gathered(parts, "sums", np.float64).reshape(-1, 4))
-    if parts.num_rows and terms.num_rows:
-        name, doc = gathered(parts, "name", np.int64), gathered(parts, "doc", np.int64)
-        order = np.argsort(terms["name"].to_numpy())
-        known, n, term, level = (terms[c].to_numpy()[order] for c in ("name", "n", "term", "level"))
-        at = np.minimum(np.searchsorted(known, name), len(known) - 1)
-        hit = known[at] == name
-        at, (docs, owner) = at[hit], np.unique(doc[hit], return_inverse=True)
-        ids.append(docs)
-        sums.append(_sums(owner, len(docs), [np.zeros(len(at)), level[at] == 1, _base(n[at], level[at]), term[at]]).T)
-    columns = np.concatenate(sums).T
-    return pa.table([np.concatenate(ids), *columns], names=["doc_id", "n_tokens", "n_known", "base", "term"])
+def _scoring(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    def score(parts: pa.Table, terms: pa.Table) -> pa.Table:
+        """Sums by document over the n-grams of a bucket, dealt by document."""
+        ids, sums = gathered(parts, "owner", np.int64), gathered(parts, "sums", np.float64).reshape(-1, 4)
+        if parts.num_rows and terms.num_rows:
+            name, doc = gathered(parts, "name", np.int64), gathered(parts, "doc", np.int64)
+            order = np.argsort(terms["name"].to_numpy())
+            known, n, term, level = (terms[c].to_numpy()[order] for c in ("name", "n", "term", "level"))
+            at = np.minimum(np.searchsorted(known, name), len(known) - 1)
+            hit = known[at] == name
+            at, (docs, owner) = at[hit], np.unique(doc[hit], return_inverse=True)
+            found = _sums(owner, len(docs), [np.zeros(len(at)), level[at] == 1, _base(n[at], level[at]), term[at]]).T
+            ids, sums = np.concatenate((ids, docs)), np.concatenate((sums, found))
+        tokens, known, base, term = sums.T
+        return pa.Table.from_batches([deal(
+            ids % buckets, doc=ids, n_tokens=tokens.astype(np.uint32), n_known=known.astype(np.uint32), base=base, term=term)])
+
+    return score
+
+
+def _add(rows: pa.Table) -> pa.Table:
+    """One row for each document of a bucket."""
+    docs, owner = np.unique(gathered(rows, "doc", np.int64), return_inverse=True)
+    kinds = {"n_tokens": np.uint32, "n_known": np.uint32, "base": np.float64, "term": np.float64}
+    sums = _sums(owner, len(docs), [gathered(rows, c, kind) for c, kind in kinds.items()])
+    return pa.table([docs, *sums], names=["doc_id", *kinds])
 
 
 def corpus_scores(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, least: int = 2) -> DataFrame:
