@@ -10,6 +10,7 @@ of a store), and global orderings use the range-partitioned operators of
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -267,7 +268,7 @@ def product_pair_cooccurrence(sales: DataFrame) -> DataFrame:
 
 def returns_by_store_product(sales: DataFrame) -> DataFrame:
     """Units sold and returned per store and product, and the return rate."""
-    q = F.col("quantity")
+    q = F.col("quantity").cast("bigint")
     per = sales.groupBy("store_id", "product_id").agg(
         F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("bigint").alias("sold_units"),
         F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("bigint").alias("returned_units"),
@@ -596,8 +597,8 @@ def price_outlier_lines(sales: DataFrame, low: float = 0.5, high: float = 2.0) -
     ).select("product_id", F.col("unit_price").alias("median_unit_price"))
     joined = priced.join(medians, "product_id")
     return joined.where(
-        (F.col("unit_price") > F.col("median_unit_price") * high)
-        | (F.col("unit_price") < F.col("median_unit_price") * low)
+        (F.col("unit_price") > F.col("median_unit_price") * F.lit(Decimal(str(high))))
+        | (F.col("unit_price") < F.col("median_unit_price") * F.lit(Decimal(str(low))))
     ).select("transaction_id", "product_id", "store_id", "transaction_date",
              "unit_price", "median_unit_price")
 
