@@ -15,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ISO = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 _YMD = r"^[0-9]{4}(-[0-9]{1,2}-|/[0-9]{1,2}/)[0-9]{1,2}$"
 _MDY = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 
 
 def date_part_text(col: Column) -> Column:
     """The text before the first space or 'T'."""
-    return F.regexp_extract(col, "^([^ T]*)", 1)
+    return F.substring_index(F.substring_index(col, " ", 1), "T", 1)
 
 
 def parse_calendar_date(col: Column) -> Column:
@@ -31,7 +32,8 @@ def parse_calendar_date(col: Column) -> Column:
     iso = F.when(part.rlike(_YMD), F.translate(part, "/", "-")).when(
         part.rlike(_MDY), F.regexp_replace(part, _MDY, "$3-$1-$2")
     )
-    return iso.try_cast("date")
+    # Nearly all cells are plain ISO dates, which need one pattern only.
+    return F.when(col.rlike(_ISO), col.try_cast("date")).otherwise(iso.try_cast("date"))
 
 
 def bad_date(col: Column, parsed: Column | None = None) -> Column:

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+_SHORT_WHOLE = r"^-?[0-9]{1,9}$"
+
 # Prices keep ten decimal places and at most seventeen integer digits.
 PRICE_TYPE = "decimal(27,10)"
 # Wide enough to tell a whole quantity from a fractional one.
@@ -59,15 +61,12 @@ def parse_quantity(col: Column) -> Column:
 
 
 def quantity_probe(col: Column) -> Column:
-    """``struct(value decimal(38,18), bad boolean)`` for a quantity cell.
-
-    ``value`` is the number (NULL for non-numbers); ``bad`` is true for a
-    fractional or out-of-range number. Built from one pattern check and two
-    casts, for loaders that need both the value and the flag."""
-    numeric = is_number(col)
-    value = F.when(numeric, col.try_cast(QUANTITY_PROBE_TYPE))
-    as_double = F.when(numeric, col.try_cast("double"))
-    out_of_range = (as_double > F.lit(INT_MAX)) | (as_double < F.lit(INT_MIN))
-    fractional = value != F.floor(value)
-    bad = F.coalesce(out_of_range, F.lit(False)) | F.coalesce(fractional, F.lit(False))
+    """``struct(value int, bad boolean)`` for a quantity cell.
+
+    ``value`` is the whole number (NULL for non-numbers and bad ones);
+    ``bad`` is true for a fractional or out-of-range number. Short whole
+    numbers, nearly all cells, need one pattern and one cast."""
+    short = F.coalesce(col.rlike(_SHORT_WHOLE), F.lit(False))
+    value = F.when(short, col.try_cast("int")).otherwise(parse_quantity(col))
+    bad = F.when(short, F.lit(False)).otherwise(quantity_is_bad(col))
     return F.struct(value.alias("value"), bad.alias("bad"))

@@ -22,5 +22,5 @@ def left_join_attributes(fact: DataFrame, dim: DataFrame, key: str, attributes,
         F.col("_dim_key").isNotNull()
     )
     if limit > 0:
-        side = broadcast_if_small(side, limit, counted=dim)
+        side = broadcast_if_small(side, limit)
     return fact.join(side, fact[key] == side["_dim_key"], "left").drop("_dim_key")

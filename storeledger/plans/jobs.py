@@ -10,6 +10,7 @@ under the session's ``spark.checkpoint.dir`` and return what they read back.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,7 @@ from storeledger.plans import (
 )
 from storeledger.plans.warehouse import Warehouse
 from storeledger.session import new_run_dir
-from storeledger.sources import loads, raw
+from storeledger.sources import loads, raw, tables
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -132,13 +133,40 @@ def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 def refresh_warehouse(spark: SparkSession, source_dir: str,
                       as_of: dt.date = analytics.DEFAULT_AS_OF,
                       warehouse_root: str | None = None) -> DataFrame:
-    """Gate on readiness, rebuild and publish the eleven datasets, run the
-    quality checks; returns one row per published dataset."""
+    """Load the raw tables, gate on readiness, rebuild and publish the eleven
+    datasets, run the quality checks; returns one row per published dataset."""
     root = warehouse_root or new_run_dir(spark, "warehouse")
-    report, _ = refresh.refresh_warehouse(spark, _warehouse(spark, source_dir), root, as_of)
+    loads.load_all(spark, source_dir, f"{root}/raw")
+    report, _ = refresh.refresh_warehouse(
+        spark, Warehouse.from_published(spark, f"{root}/raw"), root, as_of)
     return report
 
 
+def published_datasets_after_reload(spark: SparkSession, source_dir: str,
+                                    built_until: dt.date = dt.date(2024, 11, 30)) -> DataFrame:
+    """Which published datasets follow a reload of the raw sales at once, and
+    which keep the rows of their build."""
+    return refresh.datasets_after_reload(spark, source_dir, new_run_dir(spark, "reload"),
+                                         built_until)
+
+
+def create_raw_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Create the typed raw tables in a new warehouse, load them, and create
+    them again; returns each table's state after both runs."""
+    root = new_run_dir(spark, "raw")
+    states = []
+    for run in (1, 2):
+        if run == 2:
+            loads.load_all(spark, source_dir, root)
+        for name, created in loads.create_raw_tables(spark, root).items():
+            table = tables.read_current(spark, f"{root}/{name}")
+            states.append((run, name, created, table.columns,
+                           [kind for _, kind in table.dtypes], table.count()))
+    return spark.createDataFrame(
+        states, "run int, table_name string, created boolean, column_names array<string>, "
+        "column_types array<string>, row_count bigint")
+
+
 # ---------------------------------------------------------------- deliveries
 def _sales_text(spark: SparkSession, source_dir: str):
     return (raw.read_raw(spark, source_dir, raw.SALES_TOTAL),
@@ -237,7 +265,31 @@ def top_customers_by_monetary(spark: SparkSession, source_dir: str) -> DataFrame
     return reports.top_customers_by_monetary(fact_sales(spark, source_dir))
 
 
+def customer_channel_shift(spark: SparkSession, source_dir: str,
+                           online_store: str = "ST-WEB-0001") -> DataFrame:
+    """Customers moving between the online store and physical stores."""
+    return reports.customer_channel_shift(stg_sales_transaction(spark, source_dir), online_store)
+
+
+def match_returns_to_purchases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Returned lines with the earlier purchases that cover them."""
+    return reports.match_returns_to_purchases(stg_sales_transaction(spark, source_dir))
+
+
+def product_abc_classes(spark: SparkSession, source_dir: str,
+                        a_limit: Decimal = Decimal("0.80"),
+                        b_limit: Decimal = Decimal("0.95")) -> DataFrame:
+    """Products classed A, B or C by their part in total sales."""
+    return reports.product_abc_classes(fact_sales(spark, source_dir), a_limit, b_limit)
+
+
 # ---------------------------------------------------------------- baskets
+def store_basket_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of each product category in every store's monthly baskets."""
+    w = _warehouse(spark, source_dir)
+    return reports.store_basket_mix(w.stg_sales_transaction, w.dim_product)
+
+
 def transaction_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.transaction_summary(stg_sales_transaction(spark, source_dir))
 

@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from storeledger.plans import analytics, quality
+from storeledger.plans.reports import delivery_day
 from storeledger.plans.warehouse import Warehouse
-from storeledger.sources import tables
+from storeledger.sources import loads, raw, tables
 
 # (dataset, layer, kind) in build order: every dataset comes after the
 # datasets it reads.
@@ -39,56 +41,72 @@ def check_ready(spark: SparkSession, w: Warehouse) -> None:
         raise SourcesNotReady(f"raw tables without rows: {empty}")
 
 
+def register_views(w: Warehouse) -> dict[str, DataFrame]:
+    """Expose every view dataset of ``w`` as ``<layer>_<name>``; returns the
+    definitions. They are lazy, so a read computes them from the raw tables
+    that ``w`` reads."""
+    views = {}
+    for name, layer, kind in DATASETS:
+        if kind == "view":
+            dataset = getattr(w, name)
+            views[name] = dataset() if callable(dataset) else dataset
+            tables.register_view(views[name], layer, name)
+    return views
+
+
 def refresh_warehouse(spark: SparkSession, w: Warehouse, warehouse_root: str,
                       as_of: dt.date = analytics.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
     """Rebuild and publish the eleven datasets; returns
     ``(build report, quality report)``.
 
-    Views are registered as ``<layer>_<name>`` over their lazy definitions,
-    so a read always reflects the current raw tables. Tables are written as
-    new committed versions under ``warehouse_root`` and swap in only when
-    complete. Within the build the staged sales and the fact are stored once
-    in the checkpoint folder, so the datasets that read them do not repeat
-    the typing and the three dimension joins."""
+    Tables are written as new committed versions under ``warehouse_root`` and
+    swap in only when complete. The quality report is stored beside them."""
     check_ready(spark, w)
-    definitions = {
-        "stg_customers": w.stg_customers,
-        "stg_products": w.stg_products,
-        "stg_stores": w.stg_stores,
-        "stg_sales_transaction": w.stg_sales_transaction,
-        "dim_customer": w.dim_customer,
-        "dim_product": w.dim_product,
-        "dim_store": w.dim_store,
-        "fact_sales": w.fact_sales,
-    }
-    built = Warehouse(w.customers_raw, w.products_raw, w.stores_raw, w.sales_raw,
-                      w.broadcast_max_rows)
-    built.__dict__["stg_sales_transaction"] = w.stg_sales_transaction.checkpoint(eager=True)
-    built.__dict__["fact_sales"] = built.fact_sales.checkpoint(eager=True)
-    computed = {
-        "stg_sales_transaction": built.stg_sales_transaction,
-        "fact_sales": built.fact_sales,
-        "daily_sales_kpi": built.daily_sales_kpi(),
-    }
-    definitions["daily_sales_kpi"] = w.daily_sales_kpi()
+    datasets = register_views(w)
     stored = {
-        "daily_store_sales": built.daily_store_sales(),
-        "customer_features": built.customer_features(as_of),
+        "daily_store_sales": w.daily_store_sales(),
+        "customer_features": w.customer_features(as_of),
     }
+    root = warehouse_root.rstrip("/")
     counts = []
     for name, layer, kind in DATASETS:
-        if kind == "view":
-            tables.register_view(definitions[name], layer, name)
-            df = computed.get(name, definitions[name])
-            counts.append((name, layer, kind, df.count()))
-        else:
-            root = f"{warehouse_root.rstrip('/')}/{layer}/{name}"
-            path = tables.publish(stored[name], root)
-            table = spark.read.parquet(path)
-            tables.register_view(table, layer, name)
-            counts.append((name, layer, kind, table.count()))
+        if kind == "table":
+            path = tables.publish(stored[name], f"{root}/{layer}/{name}")
+            datasets[name] = spark.read.parquet(path)
+            tables.register_view(datasets[name], layer, name)
+        counts.append((name, layer, kind, datasets[name].count()))
     report = spark.createDataFrame(
         counts, "dataset string, layer string, kind string, row_count bigint"
     )
-    checks = quality.quality_checks(built).checkpoint(eager=True)
-    return report, checks
+    checks = tables.publish(quality.quality_checks(w), f"{root}/quality/quality_checks")
+    return report, spark.read.parquet(checks)
+
+
+def reload_sales(spark: SparkSession, total_layout: DataFrame, unit_layout: DataFrame,
+                 raw_root: str) -> Warehouse:
+    """Replace the typed raw sales under ``raw_root`` and let the published
+    views read the new rows at once. Stored analytics tables keep the rows of
+    their build until the next refresh."""
+    loads.load_sales(total_layout, unit_layout, f"{raw_root}/{raw.SALES_TOTAL}",
+                     f"{raw_root}/quarantine")
+    w = Warehouse.from_published(spark, raw_root)
+    register_views(w)
+    return w
+
+
+def datasets_after_reload(spark: SparkSession, source_dir: str, root: str,
+                          built_until: dt.date) -> DataFrame:
+    """Build the warehouse from the sales files delivered up to
+    ``built_until``, reload the raw sales with all files, and count every
+    published dataset before and after the reload."""
+    sales = [raw.read_raw(spark, source_dir, name) for name in (raw.SALES_TOTAL, raw.SALES_UNIT)]
+    early = [df.where(delivery_day() <= F.lit(built_until)) for df in sales]
+    loads.load_dimensions(spark, source_dir, f"{root}/raw")
+    w = reload_sales(spark, *early, f"{root}/raw")
+    report, _ = refresh_warehouse(spark, w, f"{root}/warehouse")
+    reload_sales(spark, *sales, f"{root}/raw")
+    rows = [(r.dataset, r.layer, r.kind, r.row_count,
+             spark.table(f"{r.layer}_{r.dataset}").count()) for r in report.collect()]
+    return spark.createDataFrame(
+        rows, "dataset string, layer string, kind string, rows_built bigint, rows_read bigint"
+    )

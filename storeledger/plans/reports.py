@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators.broadcast import broadcast_if_small
 from storeledger.operators.pairs import basket_pairs
-from storeledger.operators.ranking import attach_totals, count_below
+from storeledger.operators.ranking import attach_totals, count_below, distinct_value_positions
 from storeledger.plans.staging import line_amount
 from storeledger.session import work_dir
 
@@ -666,8 +666,7 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
             ])).alias("_cell")
         ).select(F.lit(name).alias("table_name"), "_cell.column_name", "_cell.v")
         parts.append(cells)
-    cells = reduce(DataFrame.unionByName, parts)
-    return cells.groupBy("table_name", "column_name").agg(
+    found = reduce(DataFrame.unionByName, parts).groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("v").isNull()).alias("null_cells"),
         F.count_if(F.col("v") == "").alias("blank_cells"),
@@ -675,6 +674,13 @@ def raw_column_profile(tables: dict[str, DataFrame]) -> DataFrame:
         F.count_distinct("v").alias("distinct_values"),
         F.max(F.char_length("v")).cast("int").alias("max_length"),
     )
+    # A table without rows still lists its columns.
+    columns = found.sparkSession.createDataFrame(
+        [(name, c) for name, df in tables.items() for c in df.columns],
+        "table_name string, column_name string",
+    )
+    counts = ["rows", "null_cells", "blank_cells", "token_cells", "distinct_values"]
+    return columns.join(found, ["table_name", "column_name"], "left").fillna(0, counts)
 
 
 def merge_sales_restatements(sales: DataFrame) -> DataFrame:
@@ -714,3 +720,114 @@ def store_basket_stats(sales: DataFrame) -> DataFrame:
         .alias("avg_basket_value"),
         (F.col("lines") / F.col("baskets")).cast("double").alias("avg_lines"),
     )
+
+
+def store_basket_mix(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Per store, sale month and product category: the baskets holding the
+    category and the basket items in it, each with its share of the store's
+    month. Repeated lines and repeated catalogue rows count once."""
+    place = ["store_id", "month"]
+    items = sales.where(
+        F.col("transaction_id").isNotNull() & F.col("product_id").isNotNull()
+    ).select(*place[:1], month_of(F.col("transaction_date")).alias("month"),
+             "transaction_id", "product_id").distinct()
+    categories = products.where(F.col("product_id").isNotNull()).select(
+        "product_id", "category").distinct()
+    mix = (
+        items.join(broadcast_if_small(categories), "product_id", "left")
+        .groupBy(*place, "transaction_id", "category").agg(F.count(F.lit(1)).alias("_items"))
+        .groupBy(*place, "category")
+        .agg(F.count(F.lit(1)).alias("baskets"), F.sum("_items").alias("items"))
+    )
+    totals = (
+        items.select(*place, "transaction_id").distinct().groupBy(*place)
+        .agg(F.count(F.lit(1)).alias("_baskets"))
+        .select(F.col("store_id").alias("_store"), F.col("month").alias("_month"), "_baskets")
+    )
+    # A store's month has at most one row per category.
+    of_month = F.sum("items").over(Window.partitionBy(*place))
+    return mix.withColumn("_all_items", of_month).join(
+        totals, F.col("store_id").eqNullSafe(F.col("_store"))
+        & F.col("month").eqNullSafe(F.col("_month"))
+    ).select(
+        *place, "category", "baskets",
+        (F.col("baskets") / F.col("_baskets")).alias("basket_share"),
+        "items", (F.col("items") / F.col("_all_items")).alias("item_share"),
+    )
+
+
+def customer_channel_shift(sales: DataFrame, online_store: str) -> DataFrame:
+    """Customers per month by their channel (online, physical or both) and
+    the channel of their latest earlier month with purchases."""
+    online = F.col("store_id") == online_store
+    channel = F.when(F.bool_and(online), "online").when(F.bool_or(online), "both").otherwise(
+        "physical")
+    months = (
+        sales.where(F.col("customer_id").isNotNull() & F.col("transaction_date").isNotNull()
+                    & F.col("store_id").isNotNull())
+        .groupBy("customer_id", month_of(F.col("transaction_date")).alias("month"))
+        .agg(channel.alias("to_channel"))
+    )
+    before = F.lag("to_channel").over(Window.partitionBy("customer_id").orderBy("month"))
+    return (
+        months.withColumn("from_channel", before).where(F.col("from_channel").isNotNull())
+        .groupBy("month", "from_channel", "to_channel")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+
+
+def product_abc_classes(fact: DataFrame, a_limit: Decimal, b_limit: Decimal) -> DataFrame:
+    """Products classed by the share of all positive sales that better
+    selling products hold: A below ``a_limit``, B below ``b_limit``, else C.
+    Limits are compared in decimals, before the share is rounded."""
+    per_product = (
+        fact.where(F.col("product_id").isNotNull()).groupBy("product_id")
+        .agg(F.sum("gross_sales").cast("decimal(28,2)").alias("sales"))
+    )
+    places = distinct_value_positions(
+        per_product.where(F.col("sales") > 0).withColumn("_weight", F.col("sales")),
+        "sales", weight="_weight")
+    total = places.agg(F.sum("_count").alias("_total"))
+    above = attach_totals(places, total).select(
+        F.col("sales").alias("_sales"), F.col("_total").cast("decimal(30,2)").alias("_total"),
+        (F.col("_total") - F.col("_below") - F.col("_count")).cast("decimal(30,2)")
+        .alias("_above"),
+    )
+    below_limit = [F.col("_above") < F.col("_total") * F.lit(x) for x in (a_limit, b_limit)]
+    return per_product.join(above, F.col("sales") == F.col("_sales"), "left").select(
+        "product_id", "sales",
+        F.coalesce(F.col("_above").cast("double") / F.col("_total").cast("double"), F.lit(1.0))
+        .alias("share_above"),
+        F.when(below_limit[0], "A").when(below_limit[1], "B").otherwise("C").alias("abc_class"),
+    )
+
+
+def match_returns_to_purchases(sales: DataFrame) -> DataFrame:
+    """Every returned line with the customer's purchases of that product up
+    to the day of the return: the latest purchase, the units bought, the units
+    returned so far and whether purchases cover them.
+
+    Lines are summed per customer, product and day before the running totals,
+    so a window holds one row per day."""
+    keys = ["customer_id", "product_id", "transaction_date"]
+    units = F.col("quantity").cast("bigint")
+    days = sales.where(F.col("quantity") != 0).dropna(subset=keys).groupBy(*keys).agg(
+        F.coalesce(F.sum(F.when(units > 0, units)), F.lit(0)).alias("_bought"),
+        F.coalesce(F.sum(F.when(units < 0, -units)), F.lit(0)).alias("_returned"),
+    )
+    so_far = Window.partitionBy(*keys[:2]).orderBy(keys[2]).rowsBetween(
+        Window.unboundedPreceding, 0)
+    bought_on = F.when(F.col("_bought") > 0, F.col("transaction_date"))
+    running = days.select(
+        *keys, "_returned",
+        F.max(bought_on).over(so_far).alias("purchase_date"),
+        F.sum("_bought").over(so_far).alias("bought_units"),
+        F.sum("_returned").over(so_far).alias("returned_units"),
+    ).where(F.col("_returned") > 0)
+    return sales.where(F.col("quantity") < 0).join(running, keys, "left").select(
+        "transaction_id", "customer_id", "product_id", "store_id", "transaction_date",
+        "quantity", "purchase_date",
+        F.datediff("transaction_date", "purchase_date").alias("days_held"),
+        "bought_units", "returned_units",
+        (F.col("returned_units") <= F.col("bought_units")).alias("covered"),
+    )

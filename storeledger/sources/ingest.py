@@ -24,7 +24,6 @@ from storeledger.functions import (
 )
 from storeledger.functions.numbers import quantity_probe
 from storeledger.operators.broadcast import small_side
-from storeledger.session import work_dir
 from storeledger.sources import raw
 from storeledger.sources.headers import (
     HeaderError,
@@ -132,7 +131,7 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
         parse_decimal(F.col("_price_text"), PRICE_TYPE).alias("_price"),
         "file_name",
     )
-    quantity = F.when(~F.col("_qty.bad"), F.col("_qty.value").cast("int"))
+    quantity = F.col("_qty.value")
     if layout == "total":
         total = F.col("_price")
     else:
@@ -201,17 +200,12 @@ def split_sales(lines: DataFrame, refused: DataFrame | None = None):
 TYPED_SALES_COLUMNS = [f.name for f in raw.SALES_TYPED.fields]
 
 
-def stored_sales_lines(total_layout: DataFrame, unit_layout: DataFrame) -> DataFrame:
-    """Typed and flagged lines of both layouts, typed once and stored in the
-    checkpoint folder. Accepting or refusing a file needs all of its rows
-    first; storing the typed lines lets the file status and the accepted
-    rows both read them without parsing the delivered text twice, and cuts
-    the lineage so a lost executor never re-parses it."""
-    work_dir(total_layout.sparkSession)
-    return all_sales_lines(total_layout, unit_layout).checkpoint(eager=True)
-
-
 def type_sales(total_layout: DataFrame, unit_layout: DataFrame) -> DataFrame:
-    """The typed raw sales table: rows of accepted files of both layouts."""
-    accepted, _ = split_sales(stored_sales_lines(total_layout, unit_layout))
+    """The typed raw sales table: rows of accepted files of both layouts.
+
+    Accepting a file needs its dates and quantities first: one pass reads
+    just those columns and keeps the names of refused files. The rows
+    themselves stay a lazy scan, so a job reads and types only the columns
+    it uses."""
+    accepted, _ = split_sales(all_sales_lines(total_layout, unit_layout))
     return accepted.select(*TYPED_SALES_COLUMNS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions import bad_date, is_number, null_if_token, quantity_is_bad
 from storeledger.functions.text import is_null_token
+from storeledger.session import work_dir
 from storeledger.sources import ingest, raw, tables
 from storeledger.sources.headers import normalize_headers
 
@@ -48,9 +49,9 @@ def load_sales(total_layout: DataFrame, unit_layout: DataFrame, root: str,
     delivered rows of refused files to ``quarantine_root``.
 
     Returns ``(stored rows, refused-file report)``."""
-    lines = ingest.stored_sales_lines(total_layout, unit_layout)
-    report = ingest.refused_files(lines)
-    report = report.checkpoint(eager=True)
+    work_dir(total_layout.sparkSession)
+    lines = ingest.all_sales_lines(total_layout, unit_layout)
+    report = ingest.refused_files(lines).checkpoint(eager=True)
     accepted, _ = ingest.split_sales(lines, report)
     stored = load_table(accepted.select(*ingest.TYPED_SALES_COLUMNS), root)
     names = ingest.small_side(report.select("file_name"), what="refused sales files",
@@ -96,21 +97,43 @@ def sales_load_audit(total_layout: DataFrame, unit_layout: DataFrame) -> DataFra
     )
 
 
+def load_dimensions(spark, source_dir: str, raw_root: str) -> dict[str, DataFrame]:
+    """Load customers, products and stores from the landed text tables of
+    ``source_dir`` into typed tables under ``raw_root``."""
+    loaders = {raw.CUSTOMERS: load_customers, raw.PRODUCTS: load_products,
+               raw.STORES: load_stores}
+    return {name: load(raw.read_raw(spark, source_dir, name), f"{raw_root}/{name}")
+            for name, load in loaders.items()}
+
+
 def load_all(spark, source_dir: str, raw_root: str) -> dict[str, DataFrame]:
-    """Load the four feeds from the landed text tables of ``source_dir`` into
+    """Load all feeds from the landed text tables of ``source_dir`` into
     typed tables under ``raw_root`` (sales quarantine beside them); returns
     the stored tables. Feeds are loaded one after another; each replaces its
     table atomically, so a failure keeps that table's previous rows."""
-    stored = {
-        raw.CUSTOMERS: load_customers(raw.read_raw(spark, source_dir, raw.CUSTOMERS),
-                                      f"{raw_root}/{raw.CUSTOMERS}"),
-        raw.PRODUCTS: load_products(raw.read_raw(spark, source_dir, raw.PRODUCTS),
-                                    f"{raw_root}/{raw.PRODUCTS}"),
-        raw.STORES: load_stores(raw.read_raw(spark, source_dir, raw.STORES),
-                                f"{raw_root}/{raw.STORES}"),
-    }
-    sales, _ = load_sales(raw.read_raw(spark, source_dir, raw.SALES_TOTAL),
-                          raw.read_raw(spark, source_dir, raw.SALES_UNIT),
-                          f"{raw_root}/{raw.SALES_TOTAL}", f"{raw_root}/quarantine")
-    stored[raw.SALES_TOTAL] = sales
+    stored = load_dimensions(spark, source_dir, raw_root)
+    stored[raw.SALES_TOTAL], _ = load_sales(
+        raw.read_raw(spark, source_dir, raw.SALES_TOTAL),
+        raw.read_raw(spark, source_dir, raw.SALES_UNIT),
+        f"{raw_root}/{raw.SALES_TOTAL}", f"{raw_root}/quarantine")
     return stored
+
+
+TYPED_TABLES = {
+    raw.CUSTOMERS: raw.CUSTOMERS_TYPED,
+    raw.PRODUCTS: raw.PRODUCTS_TYPED,
+    raw.STORES: raw.STORES_TYPED,
+    raw.SALES_TOTAL: raw.SALES_TYPED,
+}
+
+
+def create_raw_tables(spark, raw_root: str) -> dict[str, bool]:
+    """Create each typed raw table that has no committed version yet, empty;
+    returns which ones were created. Existing tables keep their rows."""
+    created = {}
+    for name, schema in TYPED_TABLES.items():
+        root = f"{raw_root}/{name}"
+        created[name] = tables.current_version(spark, root) is None
+        if created[name]:
+            tables.publish(spark.createDataFrame([], schema), root)
+    return created

@@ -8,7 +8,6 @@ as text tables (every column a string) named after their feed; the loaders in
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CUSTOMERS = "customers_raw"
@@ -67,39 +66,7 @@ def raw_path(source_dir: str, name: str) -> str:
     return f"{source_dir.rstrip('/')}/{name}.parquet"
 
 
-# A landed table at least this large is spread over the session's
-# parallelism when its files scan into fewer partitions (a few large row
-# groups); typing text is CPU-heavy and would otherwise run on a few cores.
-SPREAD_MIN_BYTES = 4 * 1024 * 1024
-
-
-def _size_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(hpath).getLength())
-
-
-def spread(df: DataFrame, min_bytes: int, size_bytes: int) -> DataFrame:
-    """Round-robin ``df`` over the default parallelism when it is large but
-    scans into fewer partitions than there are cores; otherwise unchanged."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if size_bytes >= min_bytes and df.rdd.getNumPartitions() < cores:
-        # Hash of the row's cells: no pre-sort, and the same rows land in
-        # the same partitions if a task is retried.
-        return df.repartition(cores, F.xxhash64(*df.columns))
-    return df
-
-
-def read_raw(spark: SparkSession, source_dir: str, name: str,
-             spread_min_bytes: int | None = SPREAD_MIN_BYTES) -> DataFrame:
-    """One landed raw text table from ``source_dir``.
-
-    With ``spread_min_bytes``, a table at least that large that scans into
-    fewer partitions than there are cores is spread before typing (useful
-    for a few huge row groups; it costs a shuffle of the text)."""
-    path = raw_path(source_dir, name)
-    df = spark.read.parquet(path)
-    if spread_min_bytes is None:
-        return df
-    return spread(df, spread_min_bytes, _size_bytes(spark, path))
+def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+    """One landed raw text table from ``source_dir``, as a lazy scan that
+    reads only the columns a job uses."""
+    return spark.read.parquet(raw_path(source_dir, name))

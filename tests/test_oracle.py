@@ -12,7 +12,9 @@ from tests.compare import diff_rows, duck_connection
 ORACLES = oracle_queries()
 CORE = ["ingest_sales", "stg_sales_transaction", "fact_sales", "daily_sales_kpi",
         "daily_store_sales", "customer_features", "quality_checks", "orphan_key_report",
-        "customer_rfm_scores", "price_outlier_lines", "merge_sales_restatements"]
+        "customer_rfm_scores", "price_outlier_lines", "merge_sales_restatements",
+        "store_basket_mix", "customer_channel_shift", "product_abc_classes",
+        "match_returns_to_purchases", "raw_column_profile"]
 
 
 def check(spark, name, source_dir):

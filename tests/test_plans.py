@@ -25,3 +25,10 @@ def test_daily_kpi_has_no_single_partition_window(spark, test_data_dir):
     df = jobs.daily_store_sales(spark, os.path.join(test_data_dir, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "Window" in plan and "SinglePartition" not in plan
+
+
+def test_sales_jobs_scan_only_their_columns(spark, test_data_dir):
+    df = jobs.store_running_sales(spark, os.path.join(test_data_dir, "sf0.001"))
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in plan.splitlines() if "sales_transaction_raw" in line]
+    assert scans and not any("transaction_id:" in s for s in scans)

@@ -2,9 +2,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from storeledger.plans import delivery, reports
+from storeledger.plans import delivery, refresh, reports
 from storeledger.plans.warehouse import Warehouse
-from storeledger.sources import ingest, jdbc, tables
+from storeledger.sources import ingest, jdbc, loads, tables
 from tests import fixtures as fx
 
 
@@ -24,17 +24,45 @@ def rows(df):
 def test_backfill_replaces_only_its_dates(spark, scratch):
     fact = warehouse(spark).fact_sales
     root = f"{scratch}/daily_store_sales"
+    day = dt.date(2024, 1, 11)
+
+    def others():
+        return rows(tables.read_current(spark, root).where(F.col("date") != day))
+
     delivery.backfill_daily_store_sales(fact, root, dt.date(2024, 1, 1), dt.date(2024, 1, 31))
-    before = rows(spark.read.parquet(root).where("date <> '2024-01-11'"))
-    got = delivery.backfill_daily_store_sales(fact, root, dt.date(2024, 1, 11),
-                                              dt.date(2024, 1, 11))
-    got_rows = rows(got)
-    assert [r[:2] for r in got_rows] == [(dt.date(2024, 1, 11), "S1")]
-    assert rows(spark.read.parquet(root).where("date <> '2024-01-11'")) == before
-    again = delivery.backfill_daily_store_sales(fact, root, dt.date(2024, 1, 11),
-                                                dt.date(2024, 1, 11))
-    assert rows(again) == got_rows
-    assert spark.read.parquet(root).count() == 7
+    before = others()
+    got = rows(delivery.backfill_daily_store_sales(fact, root, day, day))
+    assert [r[:2] for r in got] == [(day, "S1")]
+    assert others() == before
+    assert rows(delivery.backfill_daily_store_sales(fact, root, day, day)) == got
+    assert tables.read_current(spark, root).count() == 7
+    # The day loses its sales: its stored rows go, all others stay.
+    left = fact.where(F.col("transaction_date") != day)
+    assert rows(delivery.backfill_daily_store_sales(left, root, day, day)) == []
+    assert rows(tables.read_current(spark, root)) == before
+
+
+def test_create_raw_tables_keeps_existing_rows(spark, scratch):
+    assert set(loads.create_raw_tables(spark, scratch).values()) == {True}
+    assert tables.read_current(spark, f"{scratch}/stores_raw").count() == 0
+    loads.load_stores(fx.frame(spark, fx.STORES), f"{scratch}/stores_raw")
+    assert set(loads.create_raw_tables(spark, scratch).values()) == {False}
+    assert tables.read_current(spark, f"{scratch}/stores_raw").count() == 4
+
+
+def test_views_follow_reloaded_sales(spark, scratch):
+    loads.load_customers(fx.frame(spark, fx.CUSTOMERS), f"{scratch}/raw/customers_raw")
+    loads.load_products(fx.frame(spark, fx.PRODUCTS), f"{scratch}/raw/products_raw")
+    loads.load_stores(fx.frame(spark, fx.STORES), f"{scratch}/raw/stores_raw")
+    sales, unit = fx.frame(spark, fx.SALES), fx.empty_unit_layout(spark)
+    w = refresh.reload_sales(spark, sales.where("transaction_id = 'T1'"), unit, f"{scratch}/raw")
+    _, checks = refresh.refresh_warehouse(spark, w, f"{scratch}/warehouse")
+    assert checks.count() == 15
+    names = ["staging_stg_sales_transaction", "mart_fact_sales", "analytics_daily_sales_kpi",
+             "analytics_daily_store_sales"]
+    assert [spark.table(n).count() for n in names] == [2, 2, 1, 1]
+    refresh.reload_sales(spark, sales, unit, f"{scratch}/raw")
+    assert [spark.table(n).count() for n in names] == [10, 10, 4, 1]
 
 
 def test_merge_is_idempotent_and_order_free(spark, scratch):
@@ -93,8 +121,6 @@ def test_restatement_rule_keeps_null_keys(spark):
 def test_published_raw_tables_give_the_same_warehouse(spark, test_data_dir, scratch):
     import os
 
-    from storeledger.sources import loads
-
     source = os.path.join(test_data_dir, "sf0.001")
     loads.load_all(spark, source, f"{scratch}/raw")
     published = Warehouse.from_published(spark, f"{scratch}/raw")
