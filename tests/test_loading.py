@@ -5,7 +5,7 @@ import pytest
 
 from storeledger.plans import quality
 from storeledger.plans.warehouse import Warehouse
-from storeledger.sources import ingest, loads, tables
+from storeledger.sources import incremental, ingest, loads, tables
 from storeledger.sources.headers import HeaderError
 from tests import fixtures as fx
 
@@ -144,3 +144,27 @@ def test_sales_load_audit_counts(spark):
     assert [tuple(r) for r in audit] == [
         ("sales_transaction_raw_f00_20240105.tsv", "loaded", 2, 2, 1, 1)
     ]
+
+
+def test_day_run_again_for_a_late_file_keeps_earlier_rows(spark, tmp_path):
+    landing, root = tmp_path / "landing", str(tmp_path / "store")
+    landing.mkdir()
+    day = dt.date(2024, 1, 12)
+
+    def deliver(name, transaction):
+        cells = [transaction, "2024-01-10", "C1", "P1", "S1", "4", "100.00"]
+        (landing / name).write_text(
+            "\t".join(fx.SALES_COLUMNS[:-1]) + "\n" + "\t".join(cells) + "\n")
+
+    def loaded():
+        return sorted(r.transaction_id for r in incremental.read_loaded(spark, root).collect())
+
+    deliver("sales_transaction_raw_f00_20240112.tsv", "T1")
+    assert incremental.load_through(spark, str(landing), root, day) == 1
+    deliver("sales_transaction_raw_f01_20240112.tsv", "T2")
+    with pytest.raises(RuntimeError):
+        incremental.load_through(spark, str(landing), root, day, fail_before_commit=True)
+    assert loaded() == ["T1"]
+    assert incremental.load_through(spark, str(landing), root, day) == 1
+    assert incremental.load_through(spark, str(landing), root, day) == 0
+    assert loaded() == ["T1", "T2"]
