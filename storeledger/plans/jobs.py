@@ -15,11 +15,12 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import (
-    analytics, baskets, delivery, models, quality, refresh, reports, sketches,
+    analytics, baskets, delivery, lineage, marts, models, quality, refresh, reports, sketches,
+    staging,
 )
 from storeledger.plans.warehouse import Warehouse
 from storeledger.session import new_run_dir
-from storeledger.sources import loads, raw, tables
+from storeledger.sources import ingest, loads, raw, tables
 
 
 def _warehouse(spark: SparkSession, source_dir: str) -> Warehouse:
@@ -219,6 +220,21 @@ def merge_sales_restatements(spark: SparkSession, source_dir: str,
     return delivery.merge_into_table(spark, ingest_sales(spark, source_dir), root)
 
 
+def sales_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each sold item as files restate it."""
+    return lineage.sales_line_history(_warehouse(spark, source_dir).sales_raw)
+
+
+def reconcile_sales_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per delivered file, its amount against the revenue reported from it."""
+    w = _warehouse(spark, source_dir)
+    fact = marts.fact_sales(staging.stg_sales_transaction(w.sales_raw, "file_name"),
+                            w.dim_customer, w.dim_product, w.dim_store, carried=("file_name",))
+    return lineage.reconcile_sales_revenue(
+        ingest.all_sales_lines(*_sales_text(spark, source_dir)), fact,
+        {"customer_id": w.dim_customer, "product_id": w.dim_product, "store_id": w.dim_store})
+
+
 # ---------------------------------------------------------------- key quality
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
     w = _warehouse(spark, source_dir)

@@ -56,13 +56,15 @@ def dim_store(stg_stores: DataFrame) -> DataFrame:
 
 
 def fact_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame,
-               stores: DataFrame, broadcast_max_rows: int | None = None) -> DataFrame:
+               stores: DataFrame, broadcast_max_rows: int | None = None,
+               carried: tuple[str, ...] = ()) -> DataFrame:
     """Staged lines with gross sales and dimension attributes.
 
     gross_sales is quantity x unit_price cut back to cents, which is the
     staged amount whenever the quantity is non-zero. Each dimension is
     left-joined on exact key text: orphans keep NULL attributes and a key
-    with k dimension rows yields k copies."""
+    with k dimension rows yields k copies. Columns of the lines named in
+    ``carried`` are kept beside the fact's own."""
     sales = stg_sales.select(
         "transaction_id",
         "transaction_date",
@@ -72,6 +74,7 @@ def fact_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame,
         "quantity",
         "unit_price",
         line_amount().alias("gross_sales"),
+        *carried,
     )
     joined = left_join_attributes(
         sales, customers, "customer_id", ["customer_name"], broadcast_max_rows
@@ -83,4 +86,4 @@ def fact_sales(stg_sales: DataFrame, customers: DataFrame, products: DataFrame,
         joined, stores, "store_id", ["store_name", "store_city", "store_region"],
         broadcast_max_rows,
     )
-    return joined.select(*FACT_COLUMNS)
+    return joined.select(*FACT_COLUMNS, *carried)

@@ -39,9 +39,10 @@ def stg_stores(stores: DataFrame) -> DataFrame:
     )
 
 
-def stg_sales_transaction(sales: DataFrame) -> DataFrame:
+def stg_sales_transaction(sales: DataFrame, *carried: str) -> DataFrame:
     """Line amounts rounded half away from zero to cents, and the unit price
-    (amount / quantity, 13 places) where the quantity is non-zero."""
+    (amount / quantity, 13 places) where the quantity is non-zero. Columns
+    named in ``carried`` are kept beside them."""
     total = F.col("total_price").cast(CENTS)
     quantity = F.col("quantity")
     return sales.select(
@@ -53,6 +54,7 @@ def stg_sales_transaction(sales: DataFrame) -> DataFrame:
         quantity.alias("quantity"),
         total.alias("total_price"),
         F.when(quantity != 0, total / quantity).alias("unit_price"),
+        *carried,
     )
 
 

@@ -34,6 +34,7 @@ from storeledger.sources.headers import (
 )
 
 PRICE_TYPE = "decimal(27,10)"
+FRACTION_TYPE = "decimal(20,6)"
 
 
 def _strict_date(cell, feed: str, column: str):
@@ -128,6 +129,7 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
         "product_id",
         "store_id",
         quantity_probe(F.col("quantity")).alias("_qty"),
+        F.col("quantity").alias("_qty_cell"),
         parse_decimal(F.col("_price_text"), PRICE_TYPE).alias("_price"),
         "file_name",
     )
@@ -135,7 +137,10 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
     if layout == "total":
         total = F.col("_price")
     else:
-        total = (quantity * F.col("_price")).try_cast(PRICE_TYPE)
+        # Only refused files hold such a quantity; their amounts are still reported.
+        fraction = parse_decimal(F.col("_qty_cell"), FRACTION_TYPE)
+        total = F.when(F.col("_qty.bad"), (fraction * F.col("_price")).try_cast(PRICE_TYPE)).otherwise(
+            (quantity * F.col("_price")).try_cast(PRICE_TYPE))
     return parsed.select(
         "transaction_id",
         "transaction_date",

@@ -14,7 +14,8 @@ CORE = ["ingest_sales", "stg_sales_transaction", "fact_sales", "daily_sales_kpi"
         "daily_store_sales", "customer_features", "quality_checks", "orphan_key_report",
         "customer_rfm_scores", "price_outlier_lines", "merge_sales_restatements",
         "store_basket_mix", "customer_channel_shift", "product_abc_classes",
-        "match_returns_to_purchases", "raw_column_profile"]
+        "match_returns_to_purchases", "raw_column_profile",
+        "sales_line_history", "reconcile_sales_revenue"]
 
 
 def check(spark, name, source_dir):
