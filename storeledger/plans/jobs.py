@@ -189,11 +189,6 @@ def sales_load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return loads.sales_load_audit(*_sales_text(spark, source_dir))
 
 
-def validate_file_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Header checks per delivered file, from column names only."""
-    return delivery.validate_landed_headers(spark, source_dir)
-
-
 def late_arrival_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.late_arrival_report(ingest_sales(spark, source_dir))
 
