@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +34,8 @@ END = np.uint64(0x454E44)
 #: Counts up to this are discounted.
 CUTOFF = 5
 BUCKET_BYTES = 8_000_000
-#: Scoring takes the n-grams in this many turns, so that only a part of them is on disk at a time.
-TURNS = 2
+#: Learning and scoring take the n-grams in this many turns, so that only a part of what is shuffled is on disk at a time.
+TURNS = 4
 #: An n-gram is frequent if it makes up more than this share of all; so there are at most 200,000 of each order.
 FREQUENT = 1 / 200_000
 
@@ -61,20 +61,25 @@ def _name(first: np.ndarray, last: np.ndarray, level: int) -> np.ndarray:
     return last if level == 1 else pair(first, last)
 
 
-def _count_part(batches: Iterator[pa.RecordBatch], order: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _count_part(batches: Iterator[pa.RecordBatch], order: int, buckets: int, turn: int) -> Iterator[pa.RecordBatch]:
+    """Counts of the n-grams whose context has its turn; single tokens are in the first."""
     for (texts,) in chunks(batches, "text"):
         for level, (first, last, _) in enumerate(grams(texts, order), 1):
+            now = first % np.uint64(TURNS) == turn
+            if not now.any():
+                continue
+            first, last = first[now], last[now]
             name, at, n = np.unique(_name(first, last, level), return_index=True, return_counts=True)
             bucket = (name % np.uint64(buckets)).astype(np.int64) + level * buckets
             yield deal(bucket, first=first[at], last=last[at], n=n.astype(np.uint32))
 
 
-COUNTS = pa.schema([("level", pa.int32()), ("name", pa.int64()), ("first", pa.int64()), ("last", pa.int64()), ("n", pa.int64()), ("grams", pa.int64())])
+COUNTS = pa.schema([("level", pa.int32()), ("first", pa.int64()), ("last", pa.int64()), ("n", pa.int64()), ("grams", pa.int64())])
 
 
 def _count_whole(rows: pa.Table, buckets: int, least: int) -> pa.Table:
     """Counts of a bucket's n-grams. Of those rarer than ``least`` only their
-    number is kept, in a row without a name."""
+    number is kept, in a row without its parts."""
     level = rows["bucket"][0].as_py() // buckets
     first, last, n = gathered(rows, "first", np.uint64), gathered(rows, "last", np.uint64), gathered(rows, "n", np.uint32)
     name = _name(first, last, level)
@@ -84,12 +89,20 @@ def _count_whole(rows: pa.Table, buckets: int, least: int) -> pa.Table:
     kept = total >= (least if level > 1 else 1)
     rare, number = np.unique(total[~kept], return_counts=True)
     none = pa.nulls(len(rare), pa.int64())
-    columns = [pa.concat_arrays([pa.array(x[at][kept].view(np.int64)), none]) for x in (name, first, last)]
+    columns = [pa.concat_arrays([pa.array(x[at][kept].view(np.int64)), none]) for x in (first, last)]
     return pa.table([
         pa.array(np.full(kept.sum() + len(rare), level, np.int32)), *columns,
         pa.array(np.append(total[kept], rare)), pa.array(np.append(np.ones(kept.sum(), np.int64), number))], schema=COUNTS)
 
 
+def _with_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """N-grams of two words or more by name instead of by their parts."""
+    for batch in batches:
+        first, last = (batch.column(c).to_numpy().view(np.uint64) for c in ("first", "last"))
+        rest = [c for c in batch.schema.names if c not in ("first", "last")]
+        yield pa.RecordBatch.from_arrays([pa.array(pair(first, last).view(np.int64)), *map(batch.column, rest)], names=["name", *rest])
+
+
 def _counting(buckets: int, least: int) -> Callable[[pa.Table], pa.Table]:
     return lambda rows: _count_whole(rows, buckets, least)
 
@@ -118,61 +131,75 @@ class KatzModel:
     ``terms(level, name, n, term)`` has what each n-gram adds to the natural
     logarithm of a text's probability, and its count."""
 
-    def __init__(self, texts: DataFrame, order: int = 2, least: int = 2):
+    def __init__(self, texts: DataFrame, order: int = 2, least: int = 1):
         """Learns from the column ``text`` of ``texts``. N-grams of two words
-        or more count as unseen below ``least``, as is usual for large
-        corpora: most occur once, and their share goes to the back-off."""
+        or more count as unseen below ``least``; by default all are kept."""
         self.space, self.order = Workspace(texts.sparkSession, "katz"), order
         self.buckets = text_bytes(texts) // BUCKET_BYTES + 1
-        parts = texts.select("text").mapInArrow(
-            partial(_count_part, order=order, buckets=self.buckets), "bucket long, first binary, last binary, n binary")
-        whole = parts.groupBy("bucket").applyInArrow(
-            _counting(self.buckets, least), "level int, name long, first long, last long, n long, grams long")
-        counts = self.space.store(whole, "counts", partition_by="level")
+        counts = []
+        for turn in range(TURNS):
+            parts = texts.select("text").mapInArrow(
+                partial(_count_part, order=order, buckets=self.buckets, turn=turn), "bucket long, first binary, last binary, n binary")
+            whole = parts.groupBy("bucket").applyInArrow(
+                _counting(self.buckets, least), "level int, first long, last long, n long, grams long")
+            counts.append(self.space.store(whole, f"counts-{turn}", partition_by="level"))
         numbers: dict[int, dict[int, int]] = {k: {} for k in range(1, order + 1)}
-        for r in counts.where(F.col("n") <= CUTOFF + 1).groupBy("level", "n").agg(F.sum("grams").alias("grams")).collect():
+        for r in _union(counts).where(F.col("n") <= CUTOFF + 1).groupBy("level", "n").agg(F.sum("grams").alias("grams")).collect():
             numbers[r.level][r.n] = r.grams
-        total = counts.where("level = 1").agg(F.sum("n"), F.count("*")).head()
+        total = counts[0].where("level = 1").agg(F.sum("n"), F.count("*")).head()
         self.tokens, self.vocabulary = total[0] or 0, total[1]
         self.frequent = max(1, math.floor(self.tokens * FREQUENT))
         self.terms = self._terms(counts, numbers)
 
-    def _terms(self, counts: DataFrame, numbers: dict[int, dict[int, int]]) -> DataFrame:
-        single = counts.where("level = 1").withColumn("mass", _discounted(numbers[1]))
+    def _terms(self, counts: list[DataFrame], numbers: dict[int, dict[int, int]]) -> DataFrame:
+        single = counts[0].where("level = 1").withColumn("mass", _discounted(numbers[1]))
         seen = single.agg(F.sum("mass")).head()[0] or 0.0
         whole = self.tokens + (1 if self.tokens - seen < 1e-9 * self.tokens or not self.tokens else 0)
         self.unknown = math.log(1 - seen / whole)
-        lower = single.select("name", "n", (F.col("mass") / whole).alias("p"), F.log(F.col("mass") / whole).alias("term"))
+        p = F.col("mass") / whole
+        lower = self.space.store(single.select(F.col("last").alias("name"), "n", p.alias("p"), F.log(p).cast("float").alias("term")), "grams-1-0")
         tables = []
         for level in range(2, self.order + 1):
-            known = counts.where((F.col("level") == level) & F.col("name").isNotNull()).withColumn("mass", _discounted(numbers[level])).select("name", "first", "last", "n", "mass")
-            below = lower.select(F.col("name").alias("last"), F.col("p").alias("below"), F.col("n").alias("total"))
-            rows = self.space.store(join_frequent(known, below, ["last"], F.col("total") > self.frequent).drop("total"), f"known-{level}")
-            # A context whose words all keep their full counts gets one more, for the unseen.
-            context = rows.groupBy("first").agg(F.sum("mass").alias("mass"), F.sum("below").alias("below")).join(
-                lower.select(F.col("name").alias("first"), F.col("n").alias("total")), "first")
-            whole_context = F.col("total") + F.when(F.col("total") - F.col("mass") < 1e-9 * F.col("total"), 1).otherwise(0)
-            context = self.space.store(context.select("first", "total", whole_context.alias("whole"), F.log(
-                (1 - F.col("mass") / whole_context) / (1 - F.col("below"))).alias("backoff")), f"contexts-{level}")
-            tables.append(self._with_backoff(lower, context, level - 1))
-            p = F.col("mass") / F.col("whole")
-            lower = join_frequent(rows, context, ["first"], F.col("total") > self.frequent).select(
-                "name", "n", p.alias("p"), (F.log(p) - F.col("backoff") - F.log("below")).alias("term"))
-        tables.append(lower.select(F.lit(self.order).alias("level"), "name", "n", "term"))
-        terms = tables[0]
-        for table in tables[1:]:
-            terms = terms.unionByName(table)
-        stored = self.space.store(terms.withColumn("term", F.col("term").cast("float")), "terms", partition_by="level")
-        for name in ("counts", *(f"{part}-{k}" for part in ("known", "contexts") for k in range(2, self.order + 1))):
-            self.space.drop(name)
-        return stored
+            found = [self._level(table, lower, level, turn, _discounted(numbers[level])) for turn, table in enumerate(counts)]
+            backoff = _union([context for _, context in found])
+            tables.append(self.space.store(self._with_backoff(lower, backoff, level - 1), f"terms-{level - 1}"))
+            for turn in range(TURNS):
+                self.space.drop(f"contexts-{level}-{turn}")
+                self.space.drop(f"grams-{level - 1}-{turn}")
+            lower = _union([grams for grams, _ in found])
+        if self.order == 1:
+            self.space.drop("counts-0")
+        return _union([*tables, lower.select(F.lit(self.order).alias("level"), "name", "n", "term")])
+
+    def _level(self, counts: DataFrame, lower: DataFrame, level: int, turn: int, mass: Column) -> tuple[DataFrame, DataFrame]:
+        """N-grams of one order and turn with their terms, and the back-off
+        weights of their contexts. All n-grams of a context have the same turn."""
+        known = counts.where((F.col("level") == level) & F.col("last").isNotNull()).select("first", "last", "n")
+        below = lower.select(F.col("name").alias("last"), F.col("p").alias("below"), F.col("n").alias("total"))
+        rows = self.space.store(join_frequent(known, below, ["last"], F.col("total") > self.frequent).select("first", "last", "n", "below"), f"known-{level}-{turn}")
+        if level == self.order:
+            self.space.drop(f"counts-{turn}")
+        rows = rows.withColumn("mass", mass)
+        context = rows.groupBy("first").agg(F.sum("mass").alias("mass"), F.sum("below").alias("below")).join(
+            lower.select(F.col("name").alias("first"), F.col("n").alias("total")), "first")
+        # A context whose words all keep their full counts gets one more, for the unseen.
+        whole = F.col("total") + F.when(F.col("total") - F.col("mass") < 1e-9 * F.col("total"), 1).otherwise(0)
+        context = self.space.store(context.select("first", "total", whole.alias("whole"), F.log(
+            (1 - F.col("mass") / whole) / (1 - F.col("below"))).alias("backoff")), f"contexts-{level}-{turn}")
+        p = F.col("mass") / F.col("whole")
+        grams = join_frequent(rows, context, ["first"], F.col("total") > self.frequent).select(
+            "first", "last", "n", (F.log(p) - F.col("backoff") - F.log("below")).cast("float").alias("term"), *[p.alias("p")] * (level < self.order))
+        grams = grams.mapInArrow(_with_names, "name long, n long, term float" + ", p double" * (level < self.order))
+        grams = self.space.store(grams, f"grams-{level}-{turn}")
+        self.space.drop(f"known-{level}-{turn}")
+        return grams, context
 
     @staticmethod
     def _with_backoff(lower: DataFrame, context: DataFrame, level: int) -> DataFrame:
         """Terms of one order with the weight of the context each n-gram is."""
         weights = context.select(F.col("first").alias("name"), "backoff")
         return lower.join(weights, "name", "left").select(
-            F.lit(level).alias("level"), "name", "n", (F.col("term") + F.coalesce("backoff", F.lit(0.0))).alias("term"))
+            F.lit(level).alias("level"), "name", "n", (F.col("term") + F.coalesce("backoff", F.lit(0.0))).cast("float").alias("term"))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """``(doc_id, n_tokens, n_known, base, term)`` of ``documents(doc_id, text)``.
@@ -183,14 +210,15 @@ class KatzModel:
         few = self.terms.where(F.col("n") > self.frequent).select("name", "n", "term", "level").orderBy(F.col("name")).toArrow()
         frequent = spark.sparkContext.broadcast((
             few["name"].to_numpy(), _base(few["n"].to_numpy(), few["level"].to_numpy()), few["term"].to_numpy().astype(float), few["level"].to_numpy() == 1))
-        rest = self.terms.where(F.col("n") <= self.frequent).withColumn(
-            "bucket", _bucket(F.col("name"), self.buckets)).select("bucket", "level", "name", "n", "term")
+        rest = self.terms.where(F.col("n") <= self.frequent)
         names, sums = ("n_tokens", "n_known", "base", "term"), None
         for turn in range(TURNS):
             parts = documents.mapInArrow(
                 partial(_score_part, order=self.order, buckets=self.buckets, frequent=frequent, turn=turn),
                 "bucket long, name binary, doc binary, owner binary, sums binary")
-            found = parts.groupBy("bucket").cogroup(rest.where(F.col("bucket") % TURNS == turn).groupBy("bucket")).applyInArrow(
+            terms = rest.where(_bucket(F.col("name"), self.buckets) % TURNS == turn).mapInArrow(
+                partial(_term_part, buckets=self.buckets), "bucket long, name binary, n binary, term binary, level binary")
+            found = parts.groupBy("bucket").cogroup(terms.groupBy("bucket")).applyInArrow(
                 _scoring(self.buckets), "bucket long, doc binary, n_tokens binary, n_known binary, base binary, term binary")
             found = found.groupBy("bucket").applyInArrow(
                 lambda rows: _add(rows), "doc_id long, n_tokens double, n_known double, base double, term double")
@@ -200,6 +228,10 @@ class KatzModel:
         return whole.withColumn("term", F.col("term") + (F.col("n_tokens") - F.col("n_known")) * F.lit(self.unknown))
 
 
+def _union(tables: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, tables)
+
+
 def _bucket(name: Column, buckets: int) -> Column:
     """The unsigned remainder of a name, as NumPy gives it."""
     return F.pmod(F.pmod(name, F.lit(buckets)) + F.when(name < 0, F.lit((1 << 64) % buckets)).otherwise(F.lit(0)), F.lit(buckets))
@@ -237,14 +269,24 @@ def _score_part(batches: Iterator[pa.RecordBatch], order: int, buckets: int, fre
             names=["bucket", "name", "doc", "owner", "sums"])
 
 
+TERMS = {"name": np.int64, "n": np.int64, "term": np.float32, "level": np.int32}
+
+
+def _term_part(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        columns = {c: batch.column(c).to_numpy().astype(kind) for c, kind in TERMS.items()}
+        yield deal((columns["name"].view(np.uint64) % np.uint64(buckets)).astype(np.int64), **columns)
+
+
 def _scoring(buckets: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def score(parts: pa.Table, terms: pa.Table) -> pa.Table:
         """Sums by document over the n-grams of a bucket, dealt by document."""
         ids, sums = gathered(parts, "owner", np.int64), gathered(parts, "sums", np.float64).reshape(-1, 4)
         if parts.num_rows and terms.num_rows:
             name, doc = gathered(parts, "name", np.int64), gathered(parts, "doc", np.int64)
-            order = np.argsort(terms["name"].to_numpy())
-            known, n, term, level = (terms[c].to_numpy()[order] for c in ("name", "n", "term", "level"))
+            known, n, term, level = (gathered(terms, c, kind) for c, kind in TERMS.items())
+            order = np.argsort(known)
+            known, n, term, level = known[order], n[order], term[order], level[order]
             at = np.minimum(np.searchsorted(known, name), len(known) - 1)
             hit = known[at] == name
             at, (docs, owner) = at[hit], np.unique(doc[hit], return_inverse=True)
@@ -265,7 +307,7 @@ def _add(rows: pa.Table) -> pa.Table:
     return pa.table([docs, *sums], names=["doc_id", *kinds])
 
 
-def corpus_scores(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, least: int = 2) -> DataFrame:
+def corpus_scores(documents: DataFrame, training: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 2, least: int = 1) -> DataFrame:
     """Scores of all ``documents`` by a model of those where ``training`` holds.
 
     Returns ``(doc_id, n_tokens, n_known, train_tokens, base_score, score)``;

@@ -63,7 +63,7 @@ def test_scores_match_the_definition(spark, monkeypatch, order, frequent):
     monkeypatch.setattr(langmodel, "FREQUENT", frequent)
     monkeypatch.setattr(langmodel, "BUCKET_BYTES", 3000)
     got = {r.doc_id: r for r in langmodel.corpus_scores(docs, docs.doc_id < 140, order=order).collect()}
-    plain = PlainKatz([t or "" for t in texts[:140]], order, 2)
+    plain = PlainKatz([t or "" for t in texts[:140]], order, 1)
     counts, total = plain.n[1], sum(plain.n[1].values())
     for i, t in enumerate(texts):
         tokens = [*(t or "").lower().split(), "</s>"]
@@ -75,6 +75,14 @@ def test_scores_match_the_definition(spark, monkeypatch, order, frequent):
         assert math.isclose(sum(plain.p(context, w) for (w,) in counts) + plain.p(context, "never"), 1)
 
 
+def test_a_pair_seen_once_is_known(spark):
+    texts = ["a b", "c d", "a d", "c d"]
+    docs = spark.createDataFrame(list(enumerate([*texts, "a b", "c b"])), "doc_id long, text string")
+    got = {r.doc_id: r.score for r in langmodel.corpus_scores(docs, docs.doc_id < 4).collect()}
+    plain = PlainKatz(texts, 2, 1)
+    assert math.isclose(got[4], plain.score("a b"), abs_tol=1e-5) and got[4] > got[5]
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, "a a"), (1, "b"), (None, "c"), (2, None)], "doc_id long, text string")
     assert {r.doc_id: r.n_tokens for r in langmodel.corpus_scores(docs, docs.doc_id < 5).collect()} == {1: 2, 2: 1}
