@@ -23,7 +23,7 @@ from storeledger.llm.packed import chunks, deal, gathered
 from storeledger.llm.tables import Workspace, read, text_bytes
 
 EDITS = 2
-#: Shorter lines, such as headings or list items, repeat by nature and stay.
+#: Shorter lines must repeat exactly: a few edits make another heading or number of them.
 MIN_CHARS = 30
 BUCKET_BYTES = 12_000_000
 #: Lines compared with each other in one group, and lines in one task.
@@ -86,9 +86,9 @@ def _lines(text: bytes, least: int) -> list[str]:
     return [line for line in text.decode().split("\n") if len(line) >= least]
 
 
-def _names(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, ids in chunks(batches, "text", "doc_id"):
-        rows = [(doc, i, name(line)) for text, doc in zip(texts, ids) for i, line in enumerate(text.decode().split("\n")) if len(line) >= least]
+        rows = [(doc, i, name(line)) for text, doc in zip(texts, ids) for i, line in enumerate(text.decode().split("\n")) if line.strip()]
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], names=["doc_id", "line", "name"])
 
@@ -151,14 +151,14 @@ def _compare(rows: pa.Table, edits: int) -> pa.Table:
     return pa.table([pa.array(sorted(gone), pa.int64())], names=["name"])
 
 
-def _rebuild(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+def _rebuild(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         new, removed = [], []
         for text, known, kept in zip(*(batch.column(c) for c in ("text", "known", "kept"))):
             lines, left = (text.as_py() or "").split("\n"), set(kept.as_py() or ())
             out = []
             for line in lines:
-                if len(line) < least or not known.as_py():
+                if not line.strip() or not known.as_py():
                     out.append(line)
                 elif (n := name(line)) in left:
                     left.remove(n)
@@ -175,7 +175,8 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS, min_chars:
     Earlier is a smaller id, or before in the same text; a line repeats one
     that is at most ``edits`` characters inserted, left out or replaced away.
     It goes even if the earlier one goes too. Lines of fewer than
-    ``min_chars`` characters stay. Ids are whole numbers. Texts without an id
+    ``min_chars`` characters go only if they repeat exactly, and blank lines
+    stay. Ids are whole numbers. Texts without an id
     stay as they are and count for nothing; rows that share an id count as one
     document, and keep the lines they have in common. Null texts stay null. A
     column named ``n_removed`` in the input is replaced."""
@@ -183,7 +184,7 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS, min_chars:
     space = Workspace(spark, "lines")
     rows = documents.select(F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id")).where("doc_id is not null and text is not null")
     buckets = text_bytes(rows) // BUCKET_BYTES + 1
-    named = rows.mapInArrow(partial(_names, least=min_chars), "doc_id long, line long, name long")
+    named = rows.mapInArrow(_names, "doc_id long, line long, name long")
     first = named.groupBy("name").agg(F.min(F.struct("doc_id", "line")).alias("at"))
     first = space.store(first.select("name", "at.*"), "first")
     dealt = rows.select("text").mapInArrow(partial(_keys, least=min_chars, edits=edits, buckets=buckets), "bucket long, key binary, name binary, probes binary")
@@ -194,7 +195,7 @@ def without_repeated_lines(documents: DataFrame, edits: int = EDITS, min_chars:
     whole = documents.select(F.struct(*columns).alias("document"), F.col(text_col).alias("text"), F.col(id_col).cast("long").alias("doc_id"))
     whole = whole.join(kept, "doc_id", "left").select("document", "text", F.col("doc_id").isNotNull().alias("known"), "kept")
     kind = whole.schema["document"].dataType.simpleString()
-    rebuilt = whole.mapInArrow(partial(_rebuild, least=min_chars), f"document {kind}, text string, removed long")
+    rebuilt = whole.mapInArrow(_rebuild, f"document {kind}, text string, removed long")
     return rebuilt.select(*[F.col("text").alias(c) if c == text_col else F.col("document")[c].alias(c) for c in columns], F.col("removed").alias("n_removed"))
 
 

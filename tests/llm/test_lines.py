@@ -39,21 +39,26 @@ def test_lines_match_a_comparison_of_all_pairs(spark, monkeypatch):
     rng = random.Random(3)
     base = ["".join(rng.choices("abcdefgh ", k=rng.randint(28, 60))) for _ in range(25)]
     texts = {i: "\n".join(edited(rng, rng.choice(base), rng.choice((0, 0, 1, 2, 3, 5))) for _ in range(rng.randint(0, 5))) for i in range(70)}
-    texts |= {80: None, 81: "short\nshort\n\n", 82: base[0] + "\n" + base[0]}
+    texts |= {80: None, 81: "short\nshort\n\n \n ", 82: base[0] + "\n" + base[0]}
     docs = spark.createDataFrame([(i, t, 5) for i, t in texts.items()] + [(None, base[0], 5)], "doc_id long, text string, n_removed int").repartition(5)
     got = {r.doc_id: (r.text, r.n_removed) for r in lines.without_repeated_lines(docs).collect()}
     seen, expected = [], {None: (base[0], 0)}
     for i, t in sorted(texts.items()):
         out = []
         for line in (t or "").split("\n"):
-            if len(line) < 30 or not any(distance(line, s) <= 2 for s in seen if abs(len(s) - len(line)) <= 2):
+            near = len(line) >= 30 and any(distance(line, s) <= 2 for s in seen if len(s) >= 30 and abs(len(s) - len(line)) <= 2)
+            if not line.strip() or not near and line not in seen:
                 out.append(line)
-            if len(line) >= 30:
-                seen.append(line)
+            seen.append(line)
         expected[i] = (None if t is None else "\n".join(out), len((t or "").split("\n")) - len(out))
     assert got == expected
 
 
+def test_short_lines_go_if_they_repeat_exactly(spark):
+    docs = spark.createDataFrame([(1, "All rights reserved.\n\nPage 1"), (2, "All rights reserved.\n\nPage 2")], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.without_repeated_lines(docs).collect()} == {1: "All rights reserved.\n\nPage 1", 2: "\nPage 2"}
+
+
 def test_odd_tables(spark):
     line = "one line that is long enough to be looked at"
     docs = spark.createDataFrame([(1, line), (1, line), (2, line)], "doc_id long, text string")
