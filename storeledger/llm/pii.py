@@ -23,6 +23,13 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,4})?)\b")
+#: Characters of an account number by country.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU",
+    31: "MT SC", 32: "LC",
+}.items() for country in countries.split()}
 
 BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban")
@@ -63,6 +70,21 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Bank accounts. In groups, the words after an account look like more of
+    it, so it ends where its country's length is reached between two groups."""
+    at = 0
+    while m := IBAN.search(text, at):
+        at, size = m.end(), 0
+        for group in re.finditer("[^ ]+", m[0]):
+            size += len(group[0])
+            if size == IBAN_LENGTHS.get(m[0][:2]):
+                at = m.start() + group.end()
+                break
+        if mod97(text[m.start():at].replace(" ", "")):
+            yield m.start(), at
+
+
 def _digits(text: str) -> str:
     return re.sub("[^0-9]", "", text)
 
@@ -81,7 +103,6 @@ CONFIRMED = {
     "ip": (IP, _is_ip),
     "card": (CARD, _is_card),
     "phone": (PHONE, lambda t: 8 <= len(_digits(t)) <= 15),
-    "iban": (IBAN, lambda t: mod97(t.replace(" ", ""))),
 }
 
 
@@ -97,6 +118,7 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
     found = [("email", *span) for span in _emails(text)]
     for kind, (pattern, confirm) in CONFIRMED.items():
         found += [(kind, *m.span()) for m in pattern.finditer(text) if confirm(m[0])]
+    found += [("iban", *span) for span in _accounts(text)]
     return [(*span, score(text, *span)) for span in found]
 
 

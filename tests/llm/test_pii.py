@@ -37,6 +37,15 @@ def test_checksums():
     assert spans("pay GB82 WEST 1234 5698 7654 32 now")[0][:3] == ("iban", 4, 31)
 
 
+def test_an_account_ends_before_the_next_word():
+    spanish, belgian = "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"
+    for account in (spanish, belgian):
+        for after in ("", " BIC", " EUR", " BANK 12", " now"):
+            assert [s[:3] for s in spans(account + after) if s[0] == "iban"] == [("iban", 0, len(account))], after
+    both = [s[1:3] for s in spans(f"{belgian} {spanish}") if s[0] == "iban"]
+    assert both == [(0, len(belgian)), (len(belgian) + 1, len(belgian) + 1 + len(spanish))]
+
+
 def test_context_moves_the_score():
     near, far = spans("server ip 10.0.0.1")[0], spans("version 10.0.0.1")[0]
     assert near[3] > 0.6 > far[3]
