@@ -35,14 +35,14 @@ def gathered(rows: pa.Table, column: str, dtype) -> np.ndarray:
     return np.frombuffer(b"".join(rows[column].to_pylist()), dtype=dtype)
 
 
-def chunks(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[list, ...]]:
-    """Rows of Arrow batches in groups of about ``CHUNK_BYTES`` of text.
+def chunks(batches: Iterator[pa.RecordBatch], *columns: str, size: int = CHUNK_BYTES) -> Iterator[tuple[list, ...]]:
+    """Rows of Arrow batches in groups of about ``size`` bytes of text.
 
     The first column is the text and comes as UTF-8 bytes, empty for null."""
     for batch in batches:
         texts = batch.column(columns[0]).cast(pa.binary())
         lengths = np.nan_to_num(np.array(pa.compute.binary_length(texts).to_numpy(zero_copy_only=False), dtype=float))
-        group = (np.cumsum(lengths) // CHUNK_BYTES).astype(np.int64)
+        group = (np.cumsum(lengths) // size).astype(np.int64)
         edges = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
         for start, end in zip(edges, edges[1:]):
             if end > start:
