@@ -28,13 +28,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, DataType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from storeledger.llm.packed import chunks
 from storeledger.llm.tables import read
 
-#: Encoded words that a task keeps; it starts anew when there are more.
-KEPT_WORDS = 500_000
+#: Encoded words, and compared pairs of tokens, that a task keeps; with more it starts anew.
+KEPT = 400_000
 #: Text bytes whose words share a trie.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 4_000_000
+
+
+def written_tokens(file: dict) -> dict[int, str]:
+    """The written form of every token number of a vocabulary file."""
+    return {i: t for t, i in file["model"]["vocab"].items()} | {t["id"]: t["content"] for t in file["added_tokens"]}
+
+
+def written(tokens: dict[int, str], ids: bytes) -> str:
+    """Tokens in their written form, with a space between. Numbers that no
+    token has are left out."""
+    return " ".join(filter(None, map(tokens.get, np.frombuffer(ids, dtype="<u4").tolist())))
 
 
 class Vocabulary:
@@ -51,9 +61,8 @@ class Vocabulary:
         self._pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         end, ids = file["model"]["end_of_word_suffix"], file["model"]["vocab"]
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
-        self.tokens = {i: t for t, i in (ids | special).items()}
         self._special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
-        self._at_special = re.compile("(" + "|".join(map(re.escape, special)) + ")")
+        self._at_special = re.compile("(" + ("|".join(map(re.escape, special)) or "(?!)") + ")")
         # A space marks the last letter of a word. No word has one.
         self._ids = {t.removesuffix(end) + " " * t.endswith(end): i for t, i in ids.items()}
         self._bytes = {i: np.array([i], "<u4").tobytes() for i in ids.values()}
@@ -135,19 +144,15 @@ class Vocabulary:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Token ids of each text, as little-endian unsigned 32-bit integers."""
         split = [text.split() for text in texts]
-        if len(self._words) > KEPT_WORDS:
-            self._words.clear()
+        for known in (self._words, self._apart):
+            if len(known) > KEPT:
+                known.clear()
         new = {word: self._pieces(word.decode()) for word in set().union(*split) if word not in self._words}
         tokens = self.encode_words({piece for pieces in new.values() for piece in pieces} - self._special.keys()) | self._special
         for word, pieces in new.items():
             self._words[word] = b"".join([tokens[piece] for piece in pieces])
         return [b"".join(map(self._words.__getitem__, words)) for words in split]
 
-    def decode(self, ids: bytes) -> str:
-        """Tokens in their written form, with a space between. Numbers that no
-        token has are left out."""
-        return " ".join(filter(None, map(self.tokens.get, np.frombuffer(ids, dtype="<u4").tolist())))
-
 
 @lru_cache(maxsize=1)
 def _vocabulary(content: str) -> Vocabulary:
@@ -161,17 +166,26 @@ def load(spark: SparkSession, path: str) -> Broadcast:
         return spark.sparkContext.broadcast(file.read())
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+    """Batches cut to about ``CHUNK_BYTES``, with the values of their last column."""
+    for batch in batches:
+        values = batch.column(batch.num_columns - 1).cast(pa.binary())
+        part = np.cumsum(pa.compute.fill_null(pa.compute.binary_length(values), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // CHUNK_BYTES
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(edges, edges[1:]):
+            yield batch.slice(start, end - start), [value or b"" for value in values.slice(start, end - start).to_pylist()]
+
+
 def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     words = _vocabulary(vocabulary.value)
-    for batch in batches:
-        found = [ids for (texts,) in chunks(iter([batch]), "searched", size=CHUNK_BYTES) for ids in words.encode(texts)]
-        yield _replaced(batch, "ids", pa.array(found, pa.binary()))
+    for batch, texts in _parts(batches):
+        yield _replaced(batch, "ids", pa.array(words.encode(texts), pa.binary()))
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
-    words = _vocabulary(vocabulary.value)
-    for batch in batches:
-        yield _replaced(batch, "decoded", pa.array([words.decode(ids.as_py() or b"") for ids in batch.column("searched")], pa.string()))
+    tokens = written_tokens(json.loads(vocabulary.value))
+    for batch, ids in _parts(batches):
+        yield _replaced(batch, "decoded", pa.array([written(tokens, i) for i in ids], pa.string()))
 
 
 def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
