@@ -59,6 +59,7 @@ class Vocabulary:
         tokenizer = Tokenizer.from_str(content)
         self._normalised, self._split = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._pattern = regex.compile(file["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self.tokens = written_tokens(file)
         end, ids = file["model"]["end_of_word_suffix"], file["model"]["vocab"]
         special = {t["content"]: t["id"] for t in file["added_tokens"]}
         self._special = {t: np.array([i], "<u4").tobytes() for t, i in special.items()}
@@ -176,43 +177,47 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
             yield batch.slice(start, end - start), [value or b"" for value in values.slice(start, end - start).to_pylist()]
 
 
-def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
+def _encode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast, decoded: bool) -> Iterator[pa.RecordBatch]:
     words = _vocabulary(vocabulary.value)
     for batch, texts in _parts(batches):
-        yield _replaced(batch, "ids", pa.array(words.encode(texts), pa.binary()))
+        ids = words.encode(texts)
+        more = {"decoded": pa.array([written(words.tokens, i) for i in ids], pa.string())} if decoded else {}
+        yield _replaced(batch, ids=pa.array(ids, pa.binary()), **more)
 
 
 def _decode(batches: Iterator[pa.RecordBatch], vocabulary: Broadcast) -> Iterator[pa.RecordBatch]:
     tokens = written_tokens(json.loads(vocabulary.value))
     for batch, ids in _parts(batches):
-        yield _replaced(batch, "decoded", pa.array([written(tokens, i) for i in ids], pa.string()))
+        yield _replaced(batch, decoded=pa.array([written(tokens, i) for i in ids], pa.string()))
 
 
-def _replaced(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([*batch.columns[:-1], values], names=[*batch.schema.names[:-1], name])
+def _replaced(batch: pa.RecordBatch, **columns: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([*batch.columns[:-1], *columns.values()], names=[*batch.schema.names[:-1], *columns])
 
 
-def _mapped(rows: DataFrame, step: Callable, column: str, name: str, kind: DataType, keep: list[str] | None, vocabulary: Broadcast) -> DataFrame:
-    kept = rows.select(*[c for c in (rows.columns if keep is None else keep) if c != name])
-    schema = StructType([*kept.schema.fields, StructField(name, kind)])
-    return rows.select(*kept.columns, F.col(column).alias("searched")).mapInArrow(partial(step, vocabulary=vocabulary), schema)
+def _mapped(rows: DataFrame, step: Callable, column: str, keep: list[str] | None, **new: DataType) -> DataFrame:
+    kept = rows.select(*[c for c in (rows.columns if keep is None else keep) if c not in new])
+    schema = StructType([*kept.schema.fields, *[StructField(name, kind) for name, kind in new.items()]])
+    return rows.select(*kept.columns, F.col(column).alias("searched")).mapInArrow(step, schema)
 
 
-def encode(documents: DataFrame, vocabulary: Broadcast, text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Broadcast, text_col: str = "text", keep: list[str] | None = None, decoded: bool = False) -> DataFrame:
     """``documents`` with ``ids``, the tokens of each whole text as little-endian
-    unsigned 32-bit integers.
+    unsigned 32-bit integers, and with ``decoded``, as from ``decode``, if
+    that is asked for.
 
     A null text counts as empty and has no tokens. Rows that repeat, or have no
     id, are encoded like others. ``keep`` names the columns to return, all by
-    default; a column named ``ids`` in the input is replaced. A text of any
-    length is encoded whole, within one task."""
-    return _mapped(documents, _encode, text_col, "ids", BinaryType(), keep, vocabulary)
+    default; new columns replace those of the same name. A text of any length
+    is encoded whole, within one task."""
+    new = {"ids": BinaryType()} | ({"decoded": StringType()} if decoded else {})
+    return _mapped(documents, partial(_encode, vocabulary=vocabulary, decoded=decoded), text_col, keep, **new)
 
 
 def decode(documents: DataFrame, vocabulary: Broadcast, ids_col: str = "ids", keep: list[str] | None = None) -> DataFrame:
     """``documents`` with ``decoded``, the written tokens of ``ids_col`` with a
     space between. Null ids give an empty text."""
-    return _mapped(documents, _decode, ids_col, "decoded", StringType(), keep, vocabulary)
+    return _mapped(documents, partial(_decode, vocabulary=vocabulary), ids_col, keep, decoded=StringType())
 
 
 def encoded_documents(spark: SparkSession, source_dir: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -220,8 +225,7 @@ def encoded_documents(spark: SparkSession, source_dir: str, vocabulary_path: str
     document of ``source_dir``. The vocabulary is ``word_bpe_49k.json`` in the
     folder that ``TOKENIZER_DIR`` names, if no other is given."""
     vocabulary = load(spark, vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
-    encoded = encode(read(spark, source_dir, "documents"), vocabulary, keep=["doc_id"])
-    decoded = decode(encoded, vocabulary)
-    return decoded.select(
+    encoded = encode(read(spark, source_dir, "documents"), vocabulary, keep=["doc_id"], decoded=True)
+    return encoded.select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))

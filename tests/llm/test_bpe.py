@@ -54,4 +54,5 @@ def test_documents_are_encoded_and_decoded(spark, tokenizer):
     for row in got:
         assert as_numbers(row.ids) == ids[row.text]
         assert row.decoded == tokenizer.decode(ids[row.text], skip_special_tokens=False)
+    assert encode(rows, vocabulary, decoded=True).select(*got[0].asDict()).collect() == got
     assert encode(rows.limit(0), vocabulary).count() == 0
