@@ -35,7 +35,7 @@ END = np.uint64(0x454E44)
 CUTOFF = 5
 BUCKET_BYTES = 8_000_000
 #: Learning and scoring take the n-grams in this many turns, so that only a part of what is shuffled is on disk at a time.
-TURNS = 4
+TURNS = 2
 #: An n-gram is frequent if it makes up more than this share of all; so there are at most 200,000 of each order.
 FREQUENT = 1 / 200_000
 
