@@ -33,9 +33,9 @@ from storeledger.llm.words import pair, words
 END = np.uint64(0x454E44)
 #: Counts up to this are discounted.
 CUTOFF = 5
-BUCKET_BYTES = 8_000_000
+BUCKET_BYTES = 5_000_000
 #: Learning and scoring take the n-grams in this many turns, so that only a part of what is shuffled is on disk at a time.
-TURNS = 2
+TURNS = 3
 #: An n-gram is frequent if it makes up more than this share of all; so there are at most 200,000 of each order.
 FREQUENT = 1 / 200_000
 
