@@ -138,8 +138,7 @@ def refresh_warehouse(spark: SparkSession, source_dir: str,
     datasets, run the quality checks; returns one row per published dataset."""
     root = warehouse_root or new_run_dir(spark, "warehouse")
     loads.load_all(spark, source_dir, f"{root}/raw")
-    report, _ = refresh.refresh_warehouse(
-        spark, Warehouse.from_published(spark, f"{root}/raw"), root, as_of)
+    report, _ = refresh.refresh_warehouse(spark, f"{root}/raw", root, as_of)
     return report
 
 

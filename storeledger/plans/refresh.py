@@ -8,7 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.plans import analytics, quality
+from storeledger.plans import analytics, quality, views
 from storeledger.plans.reports import delivery_day
 from storeledger.plans.warehouse import Warehouse
 from storeledger.sources import loads, raw, tables
@@ -41,28 +41,19 @@ def check_ready(spark: SparkSession, w: Warehouse) -> None:
         raise SourcesNotReady(f"raw tables without rows: {empty}")
 
 
-def register_views(w: Warehouse) -> dict[str, DataFrame]:
-    """Expose every view dataset of ``w`` as ``<layer>_<name>``; returns the
-    definitions. They are lazy, so a read computes them from the raw tables
-    that ``w`` reads."""
-    views = {}
-    for name, layer, kind in DATASETS:
-        if kind == "view":
-            dataset = getattr(w, name)
-            views[name] = dataset() if callable(dataset) else dataset
-            tables.register_view(views[name], layer, name)
-    return views
-
-
-def refresh_warehouse(spark: SparkSession, w: Warehouse, warehouse_root: str,
+def refresh_warehouse(spark: SparkSession, raw_root: str, warehouse_root: str,
                       as_of: dt.date = analytics.DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Rebuild and publish the eleven datasets; returns
-    ``(build report, quality report)``.
-
-    Tables are written as new committed versions under ``warehouse_root`` and
-    swap in only when complete. The quality report is stored beside them."""
+    """Rebuild and publish the eleven datasets over the typed tables under
+    ``raw_root``; returns ``(build report, quality report)``.
+
+    Views are defined over the raw tables' names, so each later load shows in
+    them at once. Tables are written as new committed versions under
+    ``warehouse_root``, swap in only when complete and keep their rows until
+    the next refresh. The quality report is stored beside them. All datasets
+    are named ``<layer>_<dataset>`` in the current database."""
+    w = Warehouse.from_published(spark, raw_root)
     check_ready(spark, w)
-    datasets = register_views(w)
+    views.define_views(spark, raw_root)
     stored = {
         "daily_store_sales": w.daily_store_sales(),
         "customer_features": w.customer_features(as_of),
@@ -71,10 +62,9 @@ def refresh_warehouse(spark: SparkSession, w: Warehouse, warehouse_root: str,
     counts = []
     for name, layer, kind in DATASETS:
         if kind == "table":
-            path = tables.publish(stored[name], f"{root}/{layer}/{name}")
-            datasets[name] = spark.read.parquet(path)
-            tables.register_view(datasets[name], layer, name)
-        counts.append((name, layer, kind, datasets[name].count()))
+            tables.publish(stored[name], f"{root}/{layer}/{name}")
+            tables.name_table(spark, f"{layer}_{name}", f"{root}/{layer}/{name}", stored[name].schema)
+        counts.append((name, layer, kind, spark.table(f"{layer}_{name}").count()))
     report = spark.createDataFrame(
         counts, "dataset string, layer string, kind string, row_count bigint"
     )
@@ -82,18 +72,6 @@ def refresh_warehouse(spark: SparkSession, w: Warehouse, warehouse_root: str,
     return report, spark.read.parquet(checks)
 
 
-def reload_sales(spark: SparkSession, total_layout: DataFrame, unit_layout: DataFrame,
-                 raw_root: str) -> Warehouse:
-    """Replace the typed raw sales under ``raw_root`` and let the published
-    views read the new rows at once. Stored analytics tables keep the rows of
-    their build until the next refresh."""
-    loads.load_sales(total_layout, unit_layout, f"{raw_root}/{raw.SALES_TOTAL}",
-                     f"{raw_root}/quarantine")
-    w = Warehouse.from_published(spark, raw_root)
-    register_views(w)
-    return w
-
-
 def datasets_after_reload(spark: SparkSession, source_dir: str, root: str,
                           built_until: dt.date) -> DataFrame:
     """Build the warehouse from the sales files delivered up to
@@ -101,10 +79,11 @@ def datasets_after_reload(spark: SparkSession, source_dir: str, root: str,
     published dataset before and after the reload."""
     sales = [raw.read_raw(spark, source_dir, name) for name in (raw.SALES_TOTAL, raw.SALES_UNIT)]
     early = [df.where(delivery_day() <= F.lit(built_until)) for df in sales]
+    typed, quarantine = f"{root}/raw/{raw.SALES_TOTAL}", f"{root}/raw/quarantine"
     loads.load_dimensions(spark, source_dir, f"{root}/raw")
-    w = reload_sales(spark, *early, f"{root}/raw")
-    report, _ = refresh_warehouse(spark, w, f"{root}/warehouse")
-    reload_sales(spark, *sales, f"{root}/raw")
+    loads.load_sales(*early, typed, quarantine)
+    report, _ = refresh_warehouse(spark, f"{root}/raw", f"{root}/warehouse")
+    loads.load_sales(*sales, typed, quarantine)
     rows = [(r.dataset, r.layer, r.kind, r.row_count,
              spark.table(f"{r.layer}_{r.dataset}").count()) for r in report.collect()]
     return spark.createDataFrame(

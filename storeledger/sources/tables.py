@@ -6,6 +6,9 @@ every task has committed, so a failed or interrupted write leaves an
 uncommitted folder that readers ignore and the previous version stays
 current. Readers take the newest committed version. Old versions are kept
 for readers still using them; retention is left to the operator.
+
+A stored table can have names in the session's catalog. Each publish moves
+them to the new version, and with them all views that use the name.
 """
 
 from __future__ import annotations
@@ -14,9 +17,12 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 VERSION_PREFIX = "v-"
 MARKER = "_SUCCESS"
+#: Property of a catalog table that names the folder of its versions.
+ROOT_PROPERTY = "storeledger.root"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -55,7 +61,8 @@ def new_version_path(root: str) -> str:
 
 
 def publish(df: DataFrame, root: str, partition_by=None) -> str:
-    """Write ``df`` as a new committed version of the table at ``root``.
+    """Write ``df`` as a new committed version of the table at ``root`` and
+    move the table's catalog names to it.
 
     Returns the version folder. Any failure raises before the version is
     committed, so the previous version stays current."""
@@ -64,6 +71,8 @@ def publish(df: DataFrame, root: str, partition_by=None) -> str:
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    for name in catalog_names(df.sparkSession, root):
+        _point(df.sparkSession, name, path)
     return path
 
 
@@ -79,8 +88,37 @@ def read_current(spark: SparkSession, root: str, schema=None) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def register_view(df: DataFrame, layer: str | None, name: str) -> str:
-    """Expose a dataset to SQL users as ``<layer>_<name>`` (or ``name``)."""
-    view = f"{layer.lower()}_{name}" if layer else name
-    df.createOrReplaceTempView(view)
-    return view
+def catalog_names(spark: SparkSession, root: str) -> list[str]:
+    """Names in the current database of the stored table at ``root``. They end
+    in the folder's own name."""
+    found = spark.sql(f"SHOW TABLES LIKE '*{root.rsplit('/', 1)[-1].lower()}'").where("NOT isTemporary").collect()
+    return [r.tableName for r in found if _property(spark, r.tableName) == root]
+
+
+def _property(spark: SparkSession, name: str) -> str | None:
+    rows = spark.sql(f"SHOW TBLPROPERTIES `{name}`").collect()
+    return next((r.value for r in rows if r.key == ROOT_PROPERTY), None)
+
+
+def _point(spark: SparkSession, name: str, path: str) -> None:
+    spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+    spark.catalog.refreshTable(f"`{name}`")
+
+
+def name_table(spark: SparkSession, name: str, root: str, schema: StructType) -> None:
+    """Give the stored table at ``root`` a name in the current database, which
+    must end in the name of its folder. A table of that name that another
+    folder stands behind gives it up; its rows stay where they are."""
+    if not name.lower().endswith(root.rsplit("/", 1)[-1].lower()):
+        raise ValueError(f"{name} must end in the name of the folder {root}")
+    path = current_version(spark, root)
+    if path is None:
+        raise FileNotFoundError(f"no committed version under {root}")
+    if name not in catalog_names(spark, root):
+        if spark.catalog.tableExists(name) and _property(spark, name) is None:
+            raise ValueError(f"{name} is the name of another table, which is left alone")
+        columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema)
+        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
+        spark.sql(f"CREATE TABLE `{name}` ({columns}) USING parquet LOCATION '{path}' "
+                  f"TBLPROPERTIES ('{ROOT_PROPERTY}' = '{root}')")
+    _point(spark, name, path)

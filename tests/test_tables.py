@@ -1,10 +1,11 @@
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from storeledger.plans import delivery, refresh, reports
+from storeledger.plans import delivery, refresh, reports, views
 from storeledger.plans.warehouse import Warehouse
-from storeledger.sources import ingest, jdbc, loads, tables
+from storeledger.sources import ingest, jdbc, loads, raw, tables
 from tests import fixtures as fx
 
 
@@ -50,19 +51,52 @@ def test_create_raw_tables_keeps_existing_rows(spark, scratch):
     assert tables.read_current(spark, f"{scratch}/stores_raw").count() == 4
 
 
-def test_views_follow_reloaded_sales(spark, scratch):
-    loads.load_customers(fx.frame(spark, fx.CUSTOMERS), f"{scratch}/raw/customers_raw")
-    loads.load_products(fx.frame(spark, fx.PRODUCTS), f"{scratch}/raw/products_raw")
-    loads.load_stores(fx.frame(spark, fx.STORES), f"{scratch}/raw/stores_raw")
+def test_views_follow_every_load(spark, scratch):
+    root = f"{scratch}/raw"
     sales, unit = fx.frame(spark, fx.SALES), fx.empty_unit_layout(spark)
-    w = refresh.reload_sales(spark, sales.where("transaction_id = 'T1'"), unit, f"{scratch}/raw")
-    _, checks = refresh.refresh_warehouse(spark, w, f"{scratch}/warehouse")
+
+    def load_sales(rows):
+        loads.load_sales(rows, unit, f"{root}/sales_transaction_raw", f"{root}/quarantine")
+
+    loads.load_customers(fx.frame(spark, fx.CUSTOMERS), f"{root}/customers_raw")
+    loads.load_products(fx.frame(spark, fx.PRODUCTS), f"{root}/products_raw")
+    loads.load_stores(fx.frame(spark, fx.STORES), f"{root}/stores_raw")
+    load_sales(sales.where("transaction_id = 'T1'"))
+    _, checks = refresh.refresh_warehouse(spark, root, f"{scratch}/warehouse")
     assert checks.count() == 15
     names = ["staging_stg_sales_transaction", "mart_fact_sales", "analytics_daily_sales_kpi",
-             "analytics_daily_store_sales"]
-    assert [spark.table(n).count() for n in names] == [2, 2, 1, 1]
-    refresh.reload_sales(spark, sales, unit, f"{scratch}/raw")
-    assert [spark.table(n).count() for n in names] == [10, 10, 4, 1]
+             "analytics_daily_store_sales", "mart_dim_customer", "analytics_customer_features"]
+    assert [spark.table(n).count() for n in names] == [2, 2, 1, 1, 4, 4]
+    load_sales(sales)
+    assert [spark.table(n).count() for n in names] == [10, 10, 4, 1, 4, 4]
+    loads.load_customers(fx.frame(spark, fx.CUSTOMERS).where("customer_id = 'C1'"), f"{root}/customers_raw")
+    assert [spark.table(n).count() for n in names] == [10, 10, 4, 1, 1, 4]
+    assert {r.customer_name for r in spark.table("mart_fact_sales").collect()} == {"Ayu", None}
+    loads.load_stores(fx.frame(spark, fx.STORES), f"{scratch}/other/stores_raw")
+    assert tables.catalog_names(spark, f"{scratch}/other/stores_raw") == []
+
+
+def test_names_of_other_tables_are_left_alone(spark, scratch):
+    spark.sql(f"CREATE TABLE my_stores_raw (x int) USING parquet LOCATION '{scratch}/mine'")
+    root = f"{scratch}/stores_raw"
+    loads.load_stores(fx.frame(spark, fx.STORES), root)
+    with pytest.raises(ValueError, match="left alone"):
+        tables.name_table(spark, "my_stores_raw", root, raw.STORES_TYPED)
+    assert spark.table("my_stores_raw").columns == ["x"]
+    spark.sql("DROP TABLE my_stores_raw")
+
+
+def test_views_say_the_same_as_the_datasets(spark, test_data_dir, scratch):
+    loads.load_all(spark, f"{test_data_dir}/sf0.001", f"{scratch}/raw")
+    views.define_views(spark, f"{scratch}/raw")
+    w = Warehouse.from_published(spark, f"{scratch}/raw")
+    for name, layer, kind in refresh.DATASETS:
+        if kind == "view":
+            dataset = getattr(w, name)
+            dataset = dataset() if callable(dataset) else dataset
+            view = spark.table(f"{layer}_{name}")
+            assert view.dtypes == dataset.dtypes
+            assert rows(view) == rows(dataset), name
 
 
 def test_merge_is_idempotent_and_order_free(spark, scratch):
