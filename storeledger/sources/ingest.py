@@ -7,8 +7,9 @@ extra column. Cells that are NULL or a null token load as NULL; everything
 else is kept exactly as written unless a column is typed.
 
 Sales files are loaded or refused whole: a file with a non-NULL date that is
-not a real calendar date, or with a fractional / out-of-range numeric
-quantity, is refused and reported instead of loaded.
+not a real calendar date, with a fractional / out-of-range numeric quantity,
+or with a row of more cells than its header, is refused and reported instead
+of loaded.
 """
 
 from __future__ import annotations
@@ -97,8 +98,9 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
 
     The price layout is chosen per feed from its columns: ``total_price``
     wins when present, otherwise the amount is quantity times
-    ``unit_price``. Returns the typed sales columns plus ``bad_date`` and
-    ``bad_quantity`` flags. Each cell is parsed once: a first projection
+    ``unit_price``. Returns the typed sales columns plus ``bad_date``,
+    ``bad_quantity`` and ``misaligned`` flags; the last comes from reading the
+    delivered file and is false for rows that never were in one. Each cell is parsed once: a first projection
     holds the parsed values, the second derives flags and types from them
     (Spark keeps non-trivial expressions that are used twice in their own
     projection rather than inlining them)."""
@@ -119,6 +121,7 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
         *[null_if_token(F.col(c)).alias(c) for c in raw.SALES_KEY_COLUMNS],
         price_cell.alias("_price_text"),
         F.col("file_name"),
+        (F.col("misaligned") if "misaligned" in df.columns else F.lit(False)).alias("misaligned"),
     )
     # Layer 2: parse each cleaned cell once.
     parsed = cleaned.select(
@@ -132,6 +135,7 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
         F.col("quantity").alias("_qty_cell"),
         parse_decimal(F.col("_price_text"), PRICE_TYPE).alias("_price"),
         "file_name",
+        "misaligned",
     )
     quantity = F.col("_qty.value")
     if layout == "total":
@@ -152,6 +156,7 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
         "file_name",
         bad_date(F.col("_date_cell"), F.col("transaction_date")).alias("bad_date"),
         F.col("_qty.bad").alias("bad_quantity"),
+        "misaligned",
     )
 
 
@@ -169,9 +174,11 @@ def sales_file_status(lines: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("bad_date")).alias("bad_date_rows"),
         F.count_if(F.col("bad_quantity")).alias("fractional_quantity_rows"),
+        F.count_if(F.col("misaligned")).alias("misaligned_rows"),
     ).withColumn(
         "refused",
-        (F.col("bad_date_rows") > 0) | (F.col("fractional_quantity_rows") > 0),
+        (F.col("bad_date_rows") > 0) | (F.col("fractional_quantity_rows") > 0)
+        | (F.col("misaligned_rows") > 0),
     )
 
 
