@@ -20,10 +20,15 @@ def ratio(numerator, denominator, guard):
 def daily_sales_kpi(fact: DataFrame) -> DataFrame:
     """Per sale date: revenue, units, distinct customers, price per unit and
     order value. Copies from duplicate dimension keys count in the sums but
-    not in the distinct counts; the NULL date is one group, sorted last."""
-    day = fact.groupBy(F.col("transaction_date").alias("date")).agg(
-        F.sum("gross_sales").alias("total_sales"),
-        F.sum("quantity").alias("total_qty"),
+    not in the distinct counts; the NULL date is one group, sorted last.
+
+    Lines are first summed up by order and customer, so that the distinct
+    counts multiply only these sums and not the lines."""
+    orders = fact.groupBy("transaction_date", "transaction_id", "customer_id").agg(
+        F.sum("gross_sales").alias("sales"), F.sum("quantity").alias("units"))
+    day = orders.groupBy(F.col("transaction_date").alias("date")).agg(
+        F.sum("sales").cast("decimal(28,2)").alias("total_sales"),
+        F.sum("units").alias("total_qty"),
         F.count_distinct("customer_id").alias("unique_customers"),
         F.count_distinct("transaction_id").alias("orders"),
     )

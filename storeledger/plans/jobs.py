@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import (
-    analytics, baskets, delivery, lineage, marts, models, quality, refresh, reports, sketches,
+    analytics, baskets, daily, delivery, lineage, marts, models, quality, refresh, reports, sketches,
     staging,
 )
 from storeledger.plans.warehouse import Warehouse
@@ -122,7 +122,8 @@ def customer_features(spark: SparkSession, source_dir: str,
 # ---------------------------------------------------------------- checks
 def source_readiness(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each of the four typed raw tables holds at least one row."""
-    return quality.readiness_of(spark, _warehouse(spark, source_dir))
+    return quality.readiness_of(spark, _warehouse(spark, source_dir),
+                                ingest.first_accepted_sales(*_sales_text(spark, source_dir)))
 
 
 def quality_checks(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -142,6 +143,20 @@ def refresh_warehouse(spark: SparkSession, source_dir: str,
     return report
 
 
+def refresh_analytics_incremental(spark: SparkSession, source_dir: str,
+                                  delivery_day: dt.date = dt.date(2024, 12, 31),
+                                  as_of: dt.date = analytics.DEFAULT_AS_OF,
+                                  root: str | None = None) -> DataFrame:
+    """Build both stored analytics tables from the files delivered before
+    ``delivery_day``, then apply that day's files to them; returns how each
+    affected sale date changed."""
+    root = root or new_run_dir(spark, "daily")
+    sales = _sales_text(spark, source_dir)
+    loads.load_dimensions(spark, source_dir, f"{root}/raw")
+    daily.build(spark, *[df.where(reports.delivery_day() < delivery_day) for df in sales], root, as_of)
+    return daily.apply_day(spark, *sales, root, delivery_day, as_of)
+
+
 def published_datasets_after_reload(spark: SparkSession, source_dir: str,
                                     built_until: dt.date = dt.date(2024, 11, 30)) -> DataFrame:
     """Which published datasets follow a reload of the raw sales at once, and

@@ -52,9 +52,11 @@ VIEWS = {
         SELECT date, total_sales, total_qty, unique_customers,
                CASE WHEN total_qty > 0 THEN total_sales / total_qty END AS avg_price_per_unit,
                CASE WHEN orders > 0 THEN total_sales / orders END AS avg_order_value
-        FROM (SELECT transaction_date AS date, sum(gross_sales) AS total_sales, sum(quantity) AS total_qty,
+        FROM (SELECT transaction_date AS date, CAST(sum(sales) AS decimal(28,2)) AS total_sales, sum(units) AS total_qty,
                      count(DISTINCT customer_id) AS unique_customers, count(DISTINCT transaction_id) AS orders
-              FROM mart_fact_sales GROUP BY transaction_date)
+              FROM (SELECT transaction_date, transaction_id, customer_id, sum(gross_sales) AS sales, sum(quantity) AS units
+                    FROM mart_fact_sales GROUP BY transaction_date, transaction_id, customer_id)
+              GROUP BY transaction_date)
         ORDER BY date NULLS LAST""",
 }
 

@@ -212,6 +212,21 @@ def split_sales(lines: DataFrame, refused: DataFrame | None = None):
 TYPED_SALES_COLUMNS = [f.name for f in raw.SALES_TYPED.fields]
 
 
+def first_accepted_sales(total_layout: DataFrame, unit_layout: DataFrame, rows: int = 1000) -> DataFrame:
+    """Typed rows of the first files found that are accepted; none if all are
+    refused. Files are tried in groups, of those that the next ``rows`` lines
+    belong to, and each group looks at four times as many lines as the one
+    before. So one group is mostly enough, whatever the size of the sales."""
+    feeds, tried = (total_layout, unit_layout), []
+    while True:
+        untried = [df.select("file_name").where(~F.col("file_name").isin(tried)).limit(rows) for df in feeds]
+        names = [r.file_name for r in untried[0].unionByName(untried[1]).distinct().collect()]
+        group = type_sales(*[df.where(F.col("file_name").isin(names)) for df in feeds])
+        if not names or group.head(1):
+            return group
+        tried, rows = tried + names, 4 * rows
+
+
 def type_sales(total_layout: DataFrame, unit_layout: DataFrame) -> DataFrame:
     """The typed raw sales table: rows of accepted files of both layouts.
 

@@ -36,6 +36,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Folders directly under ``path``, in order of their names."""
+    fs, hpath = _fs(spark, path)
+    found = fs.listStatus(hpath) if fs.exists(hpath) else []
+    return sorted(f"{path}/{s.getPath().getName()}" for s in found if s.isDirectory())
+
+
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
     """Committed version folders of the table at ``root``, oldest first."""
     fs, hpath = _fs(spark, root)

@@ -32,3 +32,19 @@ def test_sales_jobs_scan_only_their_columns(spark, test_data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     scans = [line for line in plan.splitlines() if "sales_transaction_raw" in line]
     assert scans and not any("transaction_id:" in s for s in scans)
+
+
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString().splitlines()
+
+
+def test_quality_checks_read_the_sales_once(spark, test_data_dir):
+    scans = [line for line in plan_of(jobs.quality_checks(spark, os.path.join(test_data_dir, "sf0.001"))) if "FileScan" in line]
+    assert sum("sales_transaction_raw" in s for s in scans) == 1
+    assert sum("sales_unit_price_raw" in s for s in scans) == 1
+
+
+def test_distinct_counts_multiply_orders_not_lines(spark, test_data_dir):
+    plan = plan_of(jobs.daily_sales_kpi(spark, os.path.join(test_data_dir, "sf0.001")))
+    below = plan[next(i for i, line in enumerate(plan) if "Expand" in line) + 1:]
+    assert "HashAggregate(keys=[transaction_date" in below[0] and not any("Expand" in line for line in below)
