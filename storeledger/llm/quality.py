@@ -91,21 +91,16 @@ class AttentionModel:
         return self
 
 
-def _encode_sample(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+def _encode_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts, labels in chunks(batches, "text", "label"):
-        rows = [encode(t) for t in texts]
-        rows = [r[np.linspace(0, len(r) - 1, min(len(r), most)).astype(int)] for r in rows]
-        yield pa.RecordBatch.from_arrays([pa.array([r.tobytes() for r in rows]), pa.array(labels)], names=["passages", "label"])
+        yield pa.RecordBatch.from_arrays([pa.array([encode(t).tobytes() for t in texts]), pa.array(labels)], names=["passages", "label"])
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, label_col: str = "quality", max_documents: int = 4000,
-                max_passages: int = 64) -> AttentionModel | None:
-    """A model fitted on at most ``max_documents`` labelled documents.
-
-    Fitting takes up to ``max_passages`` passages of each, evenly spread;
-    scoring takes all. None if there is nothing to learn from."""
+def fit_quality(documents: DataFrame, labels: DataFrame, label_col: str = "quality", max_documents: int = 4000) -> AttentionModel | None:
+    """A model fitted on all passages of at most ``max_documents`` labelled
+    documents. None if there is nothing to learn from."""
     sample = training_sample(documents, labels, {"label": F.col(label_col)}, max_documents)
-    rows = sample.mapInArrow(partial(_encode_sample, most=max_passages), "passages binary, label double").toArrow()
+    rows = sample.mapInArrow(_encode_sample, "passages binary, label double").toArrow()
     if not rows.num_rows:
         return None
     passages = [np.frombuffer(p, dtype=np.float32).reshape(-1, N_FEATURES) for p in rows["passages"].to_pylist()]
