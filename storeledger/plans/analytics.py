@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
@@ -86,18 +86,23 @@ def customer_features(dim_customer: DataFrame, fact: DataFrame,
     ``as_of`` stands in for today and filters nothing. The per-customer
     aggregate is computed before the join, so the join sees one row per
     customer key; a customer without sales gets NULL, not 0."""
-    as_of_col = F.lit(as_of).cast("date")
     sales = customer_sales(fact.where(F.col("customer_id").isNotNull()))
-    joined = dim_customer.join(sales, "customer_id", "left")
-    return joined.select(
+    return with_features(dim_customer.join(sales, "customer_id", "left"), F.lit(as_of).cast("date"))
+
+
+def with_features(customers: DataFrame, as_of: Column, carried: tuple[str, ...] = ()) -> DataFrame:
+    """Features of customer rows that hold their orders, spend and last sale
+    date, after any ``carried`` columns."""
+    return customers.select(
+        *carried,
         "customer_id",
         "customer_name",
         "customer_signup_date",
-        F.datediff(as_of_col, "customer_signup_date").alias("customer_tenure_days"),
+        F.datediff(as_of, "customer_signup_date").alias("customer_tenure_days"),
         "frequency",
         "monetary",
         "last_transaction_date",
-        F.datediff(as_of_col, "last_transaction_date").alias("recency_days"),
+        F.datediff(as_of, "last_transaction_date").alias("recency_days"),
         ratio(F.col("monetary"), F.col("frequency"), F.col("frequency") > 0)
         .alias("avg_order_value"),
     )

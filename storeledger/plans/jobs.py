@@ -15,8 +15,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import (
-    analytics, baskets, daily, delivery, lineage, marts, models, quality, refresh, reports, sketches,
-    staging,
+    analytics, baskets, completion, daily, delivery, history, lineage, marts, models, quality,
+    refresh, reports, sketches, staging,
 )
 from storeledger.plans.warehouse import Warehouse
 from storeledger.session import new_run_dir
@@ -229,18 +229,27 @@ def merge_sales_restatements(spark: SparkSession, source_dir: str,
     return delivery.merge_into_table(spark, ingest_sales(spark, source_dir), root)
 
 
+def complete_recent_sales(spark: SparkSession, source_dir: str,
+                          as_of: dt.date = dt.date(2024, 11, 30)) -> DataFrame:
+    """What the last 30 days' sales will amount to once late files arrive."""
+    return completion.complete_recent_sales(_warehouse(spark, source_dir).sales_raw, as_of)
+
+
 def sales_line_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of each sold item as files restate it."""
     return lineage.sales_line_history(_warehouse(spark, source_dir).sales_raw)
 
 
+def _fact_with_files(w: Warehouse) -> DataFrame:
+    return marts.fact_sales(staging.stg_sales_transaction(w.sales_raw, "file_name"),
+                            w.dim_customer, w.dim_product, w.dim_store, carried=("file_name",))
+
+
 def reconcile_sales_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per delivered file, its amount against the revenue reported from it."""
     w = _warehouse(spark, source_dir)
-    fact = marts.fact_sales(staging.stg_sales_transaction(w.sales_raw, "file_name"),
-                            w.dim_customer, w.dim_product, w.dim_store, carried=("file_name",))
     return lineage.reconcile_sales_revenue(
-        ingest.all_sales_lines(*_sales_text(spark, source_dir)), fact,
+        ingest.all_sales_lines(*_sales_text(spark, source_dir)), _fact_with_files(w),
         {"customer_id": w.dim_customer, "product_id": w.dim_product, "store_id": w.dim_store})
 
 
@@ -269,6 +278,14 @@ def customers_without_sales(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- customers
+def customer_feature_history(spark: SparkSession, source_dir: str,
+                             first: dt.date = dt.date(2023, 1, 31),
+                             last: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Customer features at every month end, from what was known by then."""
+    w = _warehouse(spark, source_dir)
+    return history.customer_feature_history(w.dim_customer, _fact_with_files(w), first, last)
+
+
 def customer_rfm_scores(spark: SparkSession, source_dir: str,
                         as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
     return reports.customer_rfm_scores(customer_features(spark, source_dir, as_of))

@@ -15,7 +15,8 @@ CORE = ["ingest_sales", "stg_sales_transaction", "fact_sales", "daily_sales_kpi"
         "customer_rfm_scores", "price_outlier_lines", "merge_sales_restatements",
         "store_basket_mix", "customer_channel_shift", "product_abc_classes",
         "match_returns_to_purchases", "raw_column_profile",
-        "sales_line_history", "reconcile_sales_revenue"]
+        "sales_line_history", "reconcile_sales_revenue",
+        "complete_recent_sales", "customer_feature_history"]
 
 
 def check(spark, name, source_dir):
