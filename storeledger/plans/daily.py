@@ -22,12 +22,17 @@ from storeledger.operators.broadcast import small_side
 from storeledger.plans import analytics, delivery, marts, staging
 from storeledger.plans.reports import delivery_day
 from storeledger.plans.warehouse import Warehouse
-from storeledger.sources import loads, raw, tables
+from storeledger.sources import ingest, loads, raw, tables
 
 
-def sales_parts(spark: SparkSession, root: str) -> DataFrame:
-    """The typed sales of all parts stored under ``root``, in one scan."""
-    parts = [tables.current_version(spark, path) for path in tables.folders(spark, f"{root}/sales")]
+RECOVERED = "recovered"
+
+
+def sales_parts(spark: SparkSession, root: str, without: str | None = None) -> DataFrame:
+    """The typed sales of all parts stored under ``root``, but for the part
+    named ``without``, in one scan."""
+    parts = [tables.current_version(spark, path) for path in tables.folders(spark, f"{root}/sales")
+             if path != f"{root}/sales/{without}"]
     rows = [path for path in parts if path]
     if not rows:
         return spark.createDataFrame([], raw.SALES_TYPED)
@@ -61,14 +66,51 @@ def apply_day(spark: SparkSession, total_layout: DataFrame, unit_layout: DataFra
     part = f"{root}/sales/{day:%Y%m%d}"
     delivered = [df.where(delivery_day() == F.lit(day)) for df in (total_layout, unit_layout)]
     new, _ = loads.load_sales(*delivered, part, f"{root}/quarantine/{day:%Y%m%d}")
-    # Rows that an earlier run stored for the day, and this one didn't, have changed too.
+    w = warehouse(spark, root)
+    affected = _follow_part(w, part, root, as_of)
+    change = _sales_change(w, w.sales_raw, "file_name", affected,
+                           delivery_day() < F.lit(day), delivery_day() <= F.lit(day))
+    return _with_lines(new, "new_lines", change)
+
+
+def recover_refused(spark: SparkSession, root: str, as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+    """Add the sound rows of all refused files to the tables under ``root``.
+
+    They are read from the quarantine, which keeps the files as delivered, and
+    make up a part of the sales of their own. So a repeated run replaces that
+    part by the same rows. Only the faulty rows are held back, under
+    ``<root>/held_back``. Run it again after a refused file was delivered anew.
+
+    Returns ``(date, recovered_lines, sales_before, sales_after)`` for each sale
+    date among the added rows."""
+    found = [tables.current_version(spark, path) for path in tables.folders(spark, f"{root}/quarantine")]
+    text = spark.read.parquet(*[path for path in found if path])
+    faulty, unit_layout = loads.faulty_row(text), F.col("unit_price").isNotNull()
+    tables.publish(text.where(faulty), f"{root}/held_back")
+    sound = text.where(~faulty)
+    lines = ingest.all_sales_lines(sound.where(~unit_layout).drop("unit_price"),
+                                   sound.where(unit_layout).drop("total_price"))
+    part = f"{root}/sales/{RECOVERED}"
+    added = loads.load_table(lines.select(*ingest.TYPED_SALES_COLUMNS), part)
+    w = warehouse(spark, root)
+    affected = _follow_part(w, part, root, as_of)
+    sales = sales_parts(spark, root, RECOVERED).withColumn("added", F.lit(False)).unionByName(
+        added.withColumn("added", F.lit(True)))
+    change = _sales_change(w, sales, "added", affected, ~F.col("added"), F.lit(True))
+    return _with_lines(added, "recovered_lines", change)
+
+
+def _follow_part(w: Warehouse, part: str, root: str, as_of: dt.date):
+    """Bring both analytics tables up to date with a part of the sales that was
+    just stored; returns the condition for the dates that it affects."""
+    spark = w.sales_raw.sparkSession
+    # Rows that an earlier run stored in the part, and this one didn't, have changed too.
     versions = [f"{part}/{name}" for name in tables.committed_versions(spark, part)]
     changed = spark.read.schema(raw.SALES_TYPED).parquet(*versions)
-    w = warehouse(spark, root)
     affected = _one_of([r[0] for r in changed.select("transaction_date").distinct().collect()])
     delivery.replace_days(w.fact_sales, f"{root}/daily_store_sales", affected)
     _replace_customers(w, changed, f"{root}/customer_features", as_of)
-    return _day_report(w, new, affected, day)
+    return affected
 
 
 def _one_of(dates: list[dt.date | None]):
@@ -94,12 +136,17 @@ def _replace_customers(w: Warehouse, changed: DataFrame, root: str, as_of: dt.da
     tables.publish(others.select(*anew.columns).unionByName(anew), root)
 
 
-def _day_report(w: Warehouse, new: DataFrame, affected, day: dt.date) -> DataFrame:
-    lines = new.groupBy(F.col("transaction_date").alias("date")).agg(F.count("*").alias("new_lines"))
-    fact = marts.fact_sales(staging.stg_sales_transaction(w.sales_raw, "file_name"),
-                            w.dim_customer, w.dim_product, w.dim_store, carried=("file_name",))
-    sales = fact.where(affected("transaction_date")).groupBy(F.col("transaction_date").alias("sold")).agg(
-        F.sum(F.when(delivery_day() < F.lit(day), F.col("gross_sales"))).alias("sales_before"),
-        F.sum(F.when(delivery_day() <= F.lit(day), F.col("gross_sales"))).alias("sales_after"))
-    return lines.join(sales, F.col("date").eqNullSafe(F.col("sold"))).select(
-        "date", "new_lines", "sales_before", "sales_after")
+def _sales_change(w: Warehouse, sales: DataFrame, carried: str, affected, before: Column, after: Column) -> DataFrame:
+    """Total sales of the affected dates from the lines for which ``before``
+    and ``after`` hold; both are conditions on the column ``carried``."""
+    fact = marts.fact_sales(staging.stg_sales_transaction(sales, carried),
+                            w.dim_customer, w.dim_product, w.dim_store, carried=(carried,))
+    return fact.where(affected("transaction_date")).groupBy(F.col("transaction_date").alias("sold")).agg(
+        F.sum(F.when(before, F.col("gross_sales"))).alias("sales_before"),
+        F.sum(F.when(after, F.col("gross_sales"))).alias("sales_after"))
+
+
+def _with_lines(new: DataFrame, counted: str, change: DataFrame) -> DataFrame:
+    lines = new.groupBy(F.col("transaction_date").alias("date")).agg(F.count("*").alias(counted))
+    return lines.join(change, F.col("date").eqNullSafe(F.col("sold"))).select(
+        "date", counted, "sales_before", "sales_after")

@@ -15,7 +15,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.plans import (
-    analytics, baskets, completion, daily, delivery, history, lineage, marts, models, quality,
+    analytics, baskets, builds, completion, daily, delivery, history, lineage, marts, models, quality,
     refresh, reports, sketches, staging,
 )
 from storeledger.plans.warehouse import Warehouse
@@ -157,6 +157,35 @@ def refresh_analytics_incremental(spark: SparkSession, source_dir: str,
     return daily.apply_day(spark, *sales, root, delivery_day, as_of)
 
 
+def recover_refused_files(spark: SparkSession, source_dir: str,
+                          as_of: dt.date = analytics.DEFAULT_AS_OF, root: str | None = None) -> DataFrame:
+    """Build the stored analytics tables from the accepted files, then add the
+    sound rows of the refused ones; returns what each sale date gains."""
+    root = root or new_run_dir(spark, "recovery")
+    loads.load_dimensions(spark, source_dir, f"{root}/raw")
+    daily.build(spark, *_sales_text(spark, source_dir), root, as_of)
+    return daily.recover_refused(spark, root, as_of)
+
+
+def deduplicate_master_tables(spark: SparkSession, source_dir: str,
+                              as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+    """How the published datasets follow when customers, products and stores
+    are reloaded with one row per id."""
+    root = new_run_dir(spark, "one_row_per_id")
+    loads.load_all(spark, source_dir, f"{root}/raw")
+    return builds.deduplicate_master_tables(spark, f"{root}/raw", f"{root}/warehouse", as_of)
+
+
+def compare_warehouse_builds(spark: SparkSession, source_dir: str,
+                             as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+    """The rows of each dataset that merging restated sales lines changes."""
+    w = _warehouse(spark, source_dir)
+    delivered = ingest_sales(spark, source_dir)
+    merged = delivery.merge_into_table(spark, delivered, new_run_dir(spark, "sales_merged"))
+    return builds.compare_builds(*[Warehouse(w.customers_raw, w.products_raw, w.stores_raw, sales)
+                                   for sales in (delivered, merged)], as_of)
+
+
 def published_datasets_after_reload(spark: SparkSession, source_dir: str,
                                     built_until: dt.date = dt.date(2024, 11, 30)) -> DataFrame:
     """Which published datasets follow a reload of the raw sales at once, and

@@ -140,3 +140,10 @@ class Warehouse:
 
     def customer_features(self, as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
         return analytics.customer_features(self.dim_customer, self.fact_sales, as_of)
+
+    def dataset(self, name: str, as_of: dt.date = analytics.DEFAULT_AS_OF) -> DataFrame:
+        """A dataset by its name."""
+        if name == "customer_features":
+            return self.customer_features(as_of)
+        found = getattr(self, name)
+        return found if isinstance(found, DataFrame) else found()

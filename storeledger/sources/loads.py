@@ -8,7 +8,7 @@ input twice gives the same rows, never doubled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.functions import bad_date, is_number, null_if_token, quantity_is_bad
@@ -63,6 +63,13 @@ def load_sales(total_layout: DataFrame, unit_layout: DataFrame, root: str,
     return stored, report
 
 
+def faulty_row(text: DataFrame) -> Column:
+    """Whether a delivered sales row is one of those that refuse its file."""
+    misaligned = F.coalesce("misaligned", F.lit(False)) if "misaligned" in text.columns else F.lit(False)
+    return (bad_date(null_if_token(F.col("transaction_date")))
+            | quantity_is_bad(null_if_token(F.col("quantity"))) | misaligned)
+
+
 DATA_COLUMNS = raw.SALES_KEY_COLUMNS
 
 
@@ -81,14 +88,12 @@ def sales_load_audit(total_layout: DataFrame, unit_layout: DataFrame) -> DataFra
     ) + F.when(is_null_token(price), 1).otherwise(0)
     junk_quantity = ~is_null_token(F.col("quantity")) & ~is_number(F.col("quantity"))
     junk_price = ~is_null_token(price) & ~is_number(price)
-    date_cell = null_if_token(F.col("transaction_date"))
-    qty_cell = null_if_token(F.col("quantity"))
     counts = text.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(token_cells).cast("bigint").alias("null_token_cells"),
         F.count_if(junk_quantity).alias("junk_quantity"),
         F.count_if(junk_price).alias("junk_price"),
-        F.count_if(bad_date(date_cell) | quantity_is_bad(qty_cell)).alias("offending"),
+        F.count_if(faulty_row(text)).alias("offending"),
     )
     return counts.select(
         "file_name",
@@ -97,6 +102,14 @@ def sales_load_audit(total_layout: DataFrame, unit_layout: DataFrame) -> DataFra
     )
 
 
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` with one left of each non-NULL key, the smallest by
+    its other columns; rows without a key all stay."""
+    others = [c for c in df.columns if c != key]
+    kept = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(F.struct(*others)).alias("kept"))
+    return kept.select(key, "kept.*").select(*df.columns).unionByName(df.where(F.col(key).isNull()))
+
+
 def load_dimensions(spark, source_dir: str, raw_root: str) -> dict[str, DataFrame]:
     """Load customers, products and stores from the landed text tables of
     ``source_dir`` into typed tables under ``raw_root``."""

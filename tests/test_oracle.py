@@ -16,7 +16,7 @@ CORE = ["ingest_sales", "stg_sales_transaction", "fact_sales", "daily_sales_kpi"
         "store_basket_mix", "customer_channel_shift", "product_abc_classes",
         "match_returns_to_purchases", "raw_column_profile",
         "sales_line_history", "reconcile_sales_revenue",
-        "complete_recent_sales", "customer_feature_history"]
+        "complete_recent_sales", "customer_feature_history", "recover_refused_files"]
 
 
 def check(spark, name, source_dir):
