@@ -12,6 +12,11 @@ run. Equal 100-byte strings fall into runs with the same such name, their key.
 Runs equal as a whole are settled at once: all but the earliest go. Only the
 earliest of each kind whose key also has others is compared position by
 position, in a second step.
+
+A passage found after other text each time makes another run each time, all
+with one key. Positions of such a crowded key are dealt out by their own names
+instead, after what repeats within a task's texts is settled there, so that
+they spread over all tasks.
 """
 
 from __future__ import annotations
@@ -27,10 +32,13 @@ from pyspark.sql import functions as F
 from storeledger.llm.packed import CHUNK_BYTES, chunks, deal, gathered
 from storeledger.llm.tables import Workspace, one_row_per_id, read, text_bytes
 from storeledger.llm.words import pair
+from storeledger.operators.broadcast import small_side
 
 #: Length of the names that make keys.
 KEY = 32
 BUCKET_BYTES = 16_000_000
+#: A key is crowded when its runs hold more than this part of a bucket's positions.
+CROWDED = 1 / 16
 
 
 def names(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -137,18 +145,47 @@ def _settle_runs(rows: pa.Table) -> pa.Table:
 def _name_positions(batches: Iterator[pa.RecordBatch], length: int, buckets: int) -> Iterator[pa.RecordBatch]:
     """The ``length``-byte names of all positions in the runs to compare."""
     for texts, ids, runs in chunks(batches, "text", "doc_id", "runs"):
+        spread, waiting = [], 0
         for text, doc, own in zip(texts, ids, runs):
-            key, start, size = (np.array([r[c] for r in own], dtype=np.int64) for c in ("key", "start", "size"))
+            key, start, size, crowded = (np.array([r[c] for r in own], dtype=np.int64) for c in ("key", "start", "size", "crowded"))
             bucket = (key.view(np.uint64) % np.uint64(buckets)).astype(np.int64)
             for at in range(0, len(text), CHUNK_BYTES):
                 here = (start >= at) & (start < at + CHUNK_BYTES)
-                if here.any():
-                    part = np.frombuffer(text[at:at + CHUNK_BYTES + 2 * length], dtype=np.uint8)
-                    s, n = start[here], size[here]
+                if not here.any():
+                    continue
+                part = np.frombuffer(text[at:at + CHUNK_BYTES + 2 * length], dtype=np.uint8)
+                named = names(part, length)[1]
+                for some, by_key in ((here & (crowded == 0), True), (here & (crowded == 1), False)):
+                    s, n = start[some], size[some]
                     position = np.repeat(s - np.cumsum(n) + n, n) + np.arange(n.sum())
-                    name = names(part, length)[1][position - at]
-                    runs_of, named = deal(bucket[here], doc=np.full(len(s), doc, np.int64), start=s.astype(np.uint32), size=n.astype(np.uint8)), deal(np.repeat(bucket[here], n), name=name)
-                    yield pa.RecordBatch.from_arrays([*runs_of.columns, named.column("name")], names=["bucket", "doc", "start", "size", "name"])
+                    if by_key and len(s):
+                        yield _packed_runs(bucket[some], np.full(len(s), doc, np.int64), s, n, named[position - at])
+                    elif len(s):
+                        spread.append((np.full(len(position), doc, np.int64), position, named[position - at]))
+                        waiting += len(position)
+                if waiting > CHUNK_BYTES:
+                    yield _by_own_name(spread, buckets)
+                    spread, waiting = [], 0
+        if spread:
+            yield _by_own_name(spread, buckets)
+
+
+def _packed_runs(bucket: np.ndarray, doc: np.ndarray, start: np.ndarray, size: np.ndarray, name: np.ndarray) -> pa.RecordBatch:
+    runs = deal(bucket, doc=doc, start=start.astype(np.uint32), size=size.astype(np.uint8))
+    return pa.RecordBatch.from_arrays([*runs.columns, deal(np.repeat(bucket, size), name=name).column("name")],
+                                      names=["bucket", "doc", "start", "size", "name"])
+
+
+def _by_own_name(found: list[tuple[np.ndarray, ...]], buckets: int) -> pa.RecordBatch:
+    """Positions as runs of one, dealt out by name. Those whose string starts
+    earlier in these texts are settled; they get name zero and stay with their
+    document, so a string found everywhere is compared once for each task's texts."""
+    doc, position, name = map(np.concatenate, zip(*found))
+    order, again = _repeated(name, doc, position)
+    settled = np.zeros(len(name), dtype=bool)
+    settled[order[again]] = True
+    bucket = np.where(settled, doc % buckets, (name % np.uint64(buckets)).astype(np.int64))
+    return _packed_runs(bucket, doc, position, np.ones(len(doc), np.int64), np.where(settled, np.uint64(0), name))
 
 
 def _settle_positions(length: int) -> Callable[[pa.Table], pa.Table]:
@@ -157,7 +194,9 @@ def _settle_positions(length: int) -> Callable[[pa.Table], pa.Table]:
         size = gathered(rows, "size", np.uint8).astype(np.int64)
         doc = np.repeat(gathered(rows, "doc", np.int64), size)
         position = np.repeat(gathered(rows, "start", np.uint32) - np.cumsum(size) + size, size) + np.arange(size.sum())
-        order, again = _repeated(gathered(rows, "name", np.uint64), doc, position)
+        name = gathered(rows, "name", np.uint64)
+        order, again = _repeated(name, doc, position)
+        again |= name[order] == 0
         doc, position = doc[order[again]], position[order[again]]
         order = np.lexsort((position, doc))
         doc, position = doc[order], position[order]
@@ -200,7 +239,7 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_i
     buckets = text_bytes(rows, "text") // BUCKET_BYTES + 1
     runs = rows.mapInArrow(partial(_find_runs, length=length, buckets=buckets), f"bucket long, key binary, whole binary, {RUN}")
     settled = space.store(runs.groupBy("bucket").applyInArrow(lambda t: _settle_runs(t), "doc_id long, start long, size long, key long"), "runs")
-    compared = _by_document(settled.where("key is not null"), "key", "start", "size")
+    compared = _by_document(_crowded(settled.where("key is not null"), int(CROWDED * BUCKET_BYTES)), "key", "start", "size", "crowded")
     named = rows.join(compared, "doc_id").select("text", "doc_id", "runs").mapInArrow(
         partial(_name_positions, length=length, buckets=buckets), f"bucket long, {RUN}, name binary")
     positions = space.store(named.groupBy("bucket").applyInArrow(_settle_positions(length), "doc_id long, start long, size long"), "positions")
@@ -209,6 +248,13 @@ def remove_repeats(documents: DataFrame, length: int = 100, id_col: str = "doc_i
         partial(_cut, length=length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("doc_id", id_col)
 
 
+def _crowded(runs: DataFrame, limit: int) -> DataFrame:
+    """Runs, with ``crowded`` 1 where those of the same key hold more than
+    ``limit`` positions. Few keys can, so their list is small."""
+    keys = runs.groupBy("key").agg(F.sum("size").alias("positions")).where(F.col("positions") > limit).select("key", F.lit(1).alias("found"))
+    return runs.join(small_side(keys, what="crowded keys"), "key", "left").withColumn("crowded", F.coalesce("found", F.lit(0))).drop("found")
+
+
 def _by_document(runs: DataFrame, *columns: str) -> DataFrame:
     """A document's runs in one row; they are fewer than its bytes."""
     return runs.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("runs"))

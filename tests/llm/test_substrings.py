@@ -37,6 +37,31 @@ def test_removed_bytes_match_a_plain_search(spark, monkeypatch):
     assert got == plain({i: (t or "").encode() for i, t in texts.items()}, 100)
 
 
+def test_a_phrase_in_every_text_spreads_over_the_buckets(spark, monkeypatch):
+    rng = random.Random(4)
+    text = lambda n: "".join(rng.choices("abcdefgh", k=n))
+    phrases = text(90), text(170)
+    texts = {i: text(120) + phrases[i % 2] + text(120) for i in range(300)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(9)
+    monkeypatch.setattr(substrings, "BUCKET_BYTES", 5000)
+    largest, settle = spark.sparkContext.accumulator(0), substrings._settle_positions
+
+    def watched(length):
+        inner = settle(length)
+
+        def run(rows):
+            if sum(len(n) for n in rows["name"].to_pylist()) // 8 > 2500:
+                largest.add(1)
+            return inner(rows)
+
+        return run
+
+    monkeypatch.setattr(substrings, "_settle_positions", watched)
+    got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in substrings.remove_repeats(docs).collect()}
+    assert got == plain({i: t.encode() for i, t in texts.items()}, 100)
+    assert largest.value == 0
+
+
 def test_runs_do_not_depend_on_how_long_texts_are_split(monkeypatch):
     rng = random.Random(1)
     text = bytes(rng.choices(range(97, 120), k=5000))
