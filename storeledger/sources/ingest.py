@@ -35,7 +35,9 @@ from storeledger.sources.headers import (
 )
 
 PRICE_TYPE = "decimal(27,10)"
-FRACTION_TYPE = "decimal(20,6)"
+# Types of a fractional quantity: all places of most, fewer of very large ones.
+# Times a price, the first keeps the price's ten places.
+FRACTION_TYPES = ("decimal(28,18)", "decimal(20,6)")
 
 
 def _strict_date(cell, feed: str, column: str):
@@ -142,8 +144,9 @@ def sales_lines(df: DataFrame, feed: str = "sales") -> DataFrame:
         total = F.col("_price")
     else:
         # Only refused files hold such a quantity; their amounts are still reported.
-        fraction = parse_decimal(F.col("_qty_cell"), FRACTION_TYPE)
-        total = F.when(F.col("_qty.bad"), (fraction * F.col("_price")).try_cast(PRICE_TYPE)).otherwise(
+        amounts = [(parse_decimal(F.col("_qty_cell"), kind) * F.col("_price")).try_cast(PRICE_TYPE)
+                   for kind in FRACTION_TYPES]
+        total = F.when(F.col("_qty.bad"), F.coalesce(*amounts)).otherwise(
             (quantity * F.col("_price")).try_cast(PRICE_TYPE))
     return parsed.select(
         "transaction_id",

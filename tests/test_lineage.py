@@ -41,9 +41,12 @@ def test_fractional_quantity_multiplies_in_a_refused_file(spark):
         frame(spark, (SALES_COLUMNS, [("T1", "", "C1", "P1", "S1", "0", "7.005", "a")])),
         frame(spark, (UNIT_COLUMNS, [("U1", "", "C1", "P1", "S1", "2.5", "3.00", "b"),
                                      ("U2", "", "C1", "P1", "S1", "2", "1.00", "b"),
+                                     ("U4", "", "C1", "P1", "S1", "0.0000004", "100000.00", "b"),
+                                     ("U5", "", "C1", "P1", "S1", "20000000000.5", "0.02", "d"),
                                      ("U3", "", "C1", "P1", "S1", "2", "1.50", "c")])))
     fact = spark.createDataFrame([("c", Decimal("6.00"))], "file_name string, gross_sales decimal(18,2)")
     customers = spark.createDataFrame([("C1",), ("C1",)], "customer_id string")
     got = {r[0]: tuple(map(float, r[1:])) for r in lineage.reconcile_sales_revenue(
         lines, fact, {"customer_id": customers}).collect()}
-    assert got == {"a": (7.01, 0, 7.01, 0, 0), "b": (9.5, 9.5, 0, 0, 0), "c": (3, 0, 0, 3, 6)}
+    assert got == {"a": (7.01, 0, 7.01, 0, 0), "b": (9.54, 9.54, 0, 0, 0), "c": (3, 0, 0, 3, 6),
+                   "d": (400000000.01, 400000000.01, 0, 0, 0)}
