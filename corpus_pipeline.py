@@ -33,9 +33,18 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, source_dir: str) -
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    found = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi")
+    """One document of each group of near copies: that with the smallest id.
+
+    Documents without an id take part and stay where no copy has one. Of rows
+    that repeat both id and text, one stays."""
+    key = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.sha2("text", 256).alias("text"))
+    keyed = docs.withColumn("row_key", key)
+    found = near_duplicates(keyed, "row_key").where("row_key = component_id").groupBy("row_key").count()
+    found = Workspace(spark, "near-copies").store(found, "first")
+    kept = keyed.join(found.select("row_key"), "row_key", "left_semi")
+    if found.where("count > 1").head(1):
+        kept = kept.dropDuplicates(["row_key"])
+    return kept.select(*docs.columns)
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
