@@ -168,3 +168,30 @@ def test_day_run_again_for_a_late_file_keeps_earlier_rows(spark, tmp_path):
     assert incremental.load_through(spark, str(landing), root, day) == 1
     assert incremental.load_through(spark, str(landing), root, day) == 0
     assert loaded() == ["T1", "T2"]
+
+
+def test_catching_up_on_days_equals_one_run_after_another(spark, tmp_path):
+    landing = tmp_path / "landed"
+    landing.mkdir()
+    header = "transaction_id\ttransaction_date\tcustomer_id\tproduct_id\tstore_id\tquantity\ttotal_price\n"
+    for day, date in ((1, "2024-01-01"), (2, "2024-02-30"), (4, "2024-01-04"), (9, "2024-01-09")):
+        row = f"T{day}\t{date}\tC1\tP1\tS1\t1\t2.50\n"
+        (landing / f"sales_transaction_raw_f01_2024010{day}.tsv").write_text(header + row)
+    (landing / "sales_transaction_raw_f02_20240104.tsv").write_text("transaction_id\tquantity\nT5\t1\n")
+    days = [dt.date(2024, 1, d) for d in (5, 1, 3)]
+    single, together = str(tmp_path / "single"), str(tmp_path / "together")
+    for day in sorted(days):
+        incremental.load_through(spark, str(landing), single, day)
+    assert incremental.load_days(spark, str(landing), together, days) == 4
+    assert incremental.load_days(spark, str(landing), together, days) == 0
+
+    def outcome(root):
+        log = incremental.read_log(spark, root).collect()
+        rows = incremental.read_loaded(spark, root).collect()
+        return (sorted((r.run[:8], r.file_name, r.status, r.rows or 0) for r in log), sorted(r.transaction_id for r in rows))
+
+    assert outcome(single) == outcome(together)
+    log, loaded = outcome(together)
+    assert loaded == ["T1", "T4"]
+    assert [(run, status) for run, _, status, _ in log] == [
+        ("20240101", "loaded"), ("20240103", "refused"), ("20240105", "loaded"), ("20240105", "refused")]
