@@ -48,3 +48,8 @@ def test_distinct_counts_multiply_orders_not_lines(spark, test_data_dir):
     plan = plan_of(jobs.daily_sales_kpi(spark, os.path.join(test_data_dir, "sf0.001")))
     below = plan[next(i for i, line in enumerate(plan) if "Expand" in line) + 1:]
     assert "HashAggregate(keys=[transaction_date" in below[0] and not any("Expand" in line for line in below)
+
+
+def test_line_history_shuffles_the_lines_once(spark, test_data_dir):
+    plan = plan_of(jobs.sales_line_history(spark, os.path.join(test_data_dir, "sf0.001")))
+    assert sum("Exchange hashpartitioning" in line for line in plan) == 1
