@@ -5,11 +5,13 @@ import math
 import os
 from collections import Counter
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from storeledger.plans import baskets, jobs
+from storeledger.plans import baskets, jobs, models
 
 
 @pytest.fixture(scope="module")
@@ -74,6 +76,32 @@ def test_recommendations_are_unbought(spark, source):
     assert per.where((F.col("n") > 10) | (F.col("m") > 10)).count() == 0
 
 
+class Catalogue:
+    """Stands in for a broadcast: ids and factors, the longest factors first."""
+
+    def __init__(self, ids, factors):
+        order = np.argsort(-np.linalg.norm(factors, axis=1))
+        self.value = ids[order], factors[order]
+
+
+def test_best_unbought_items_equal_those_of_all_scores():
+    rng = np.random.default_rng(1)
+    factors = (rng.normal(size=(9000, 4)) * rng.exponential(size=(9000, 1))).astype("f4")
+    users = rng.normal(size=(1200, 4)).astype("f4")
+    scores = users @ factors.T
+    # The last user has bought all but three items, the others some of their best.
+    bought = [np.argsort(-row)[:n % 40 + 1] for n, row in enumerate(scores[:-1])] + [np.arange(3, 9000)]
+    frame = pd.DataFrame({"user": np.arange(1200), "features": list(users), "bought": bought})
+    got = pd.concat(models._best_unbought([frame], Catalogue(np.arange(9000), factors), 10))
+    for user, rows in got.groupby("user"):
+        scores[user, bought[user]] = -np.inf
+        best = np.argsort(-scores[user])[:10 if user < 1199 else 3]
+        assert rows["rank"].tolist() == list(range(1, len(best) + 1))
+        assert np.allclose(rows["score"], scores[user, best], atol=1e-5)
+        assert np.allclose(scores[user, rows["item"]], rows["score"], atol=1e-5)
+    assert got["user"].nunique() == 1200
+
+
 def test_approx_daily_unique_customers(spark, source):
     approx = jobs.approx_daily_unique_customers(spark, source)
     exact = jobs.daily_sales_kpi(spark, source).select(
