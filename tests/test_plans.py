@@ -53,3 +53,8 @@ def test_distinct_counts_multiply_orders_not_lines(spark, test_data_dir):
 def test_line_history_shuffles_the_lines_once(spark, test_data_dir):
     plan = plan_of(jobs.sales_line_history(spark, os.path.join(test_data_dir, "sf0.001")))
     assert sum("Exchange hashpartitioning" in line for line in plan) == 1
+
+
+def test_duplicate_deliveries_shuffle_the_lines_once(spark, test_data_dir):
+    plan = plan_of(jobs.duplicate_delivery_report(spark, os.path.join(test_data_dir, "sf0.001")))
+    assert sum("Exchange hashpartitioning" in line for line in plan) == 1
