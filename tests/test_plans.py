@@ -58,3 +58,9 @@ def test_line_history_shuffles_the_lines_once(spark, test_data_dir):
 def test_duplicate_deliveries_shuffle_the_lines_once(spark, test_data_dir):
     plan = plan_of(jobs.duplicate_delivery_report(spark, os.path.join(test_data_dir, "sf0.001")))
     assert sum("Exchange hashpartitioning" in line for line in plan) == 1
+
+
+def test_product_months_shuffle_the_lines_once_and_never_multiply_them(spark, test_data_dir):
+    plan = plan_of(jobs.product_monthly_sales(spark, os.path.join(test_data_dir, "sf0.001")))
+    assert not any("Expand" in line for line in plan)
+    assert sum("Exchange hashpartitioning" in line for line in plan) == 1
