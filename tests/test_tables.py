@@ -99,6 +99,25 @@ def test_views_say_the_same_as_the_datasets(spark, test_data_dir, scratch):
             assert rows(view) == rows(dataset), name
 
 
+def test_views_join_only_what_a_reader_uses(spark, scratch):
+    root = f"{scratch}/raw"
+    columns, customers = fx.CUSTOMERS
+    twice = (columns, [*customers, ("C1", None, "F", "Medan", "")])
+    loads.load_customers(fx.frame(spark, twice), f"{root}/customers_raw")
+    loads.load_products(fx.frame(spark, fx.PRODUCTS), f"{root}/products_raw")
+    loads.load_stores(fx.frame(spark, fx.STORES), f"{root}/stores_raw")
+    loads.load_sales(fx.frame(spark, fx.SALES), fx.empty_unit_layout(spark),
+                     f"{root}/sales_transaction_raw", f"{root}/quarantine")
+    views.define_views(spark, root)
+    w = Warehouse.from_published(spark, root)
+    assert rows(spark.table("mart_fact_sales")) == rows(w.fact_sales)
+    assert rows(spark.table("analytics_daily_sales_kpi")) == rows(w.daily_sales_kpi())
+    for view, sales in (("mart_fact_sales", "gross_sales"), ("analytics_daily_sales_kpi", "total_sales")):
+        totals = spark.table(view).agg(F.count("*"), F.sum(sales))
+        plan = totals._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("Join LeftOuter") == plan.count("strategy=broadcast") == 3
+
+
 def test_merge_is_idempotent_and_order_free(spark, scratch):
     sales = ingest.type_sales(fx.frame(spark, fx.SALES), fx.empty_unit_layout(spark))
     restated = sales.where("transaction_id = 'T1'").withColumn("quantity", F.lit(9)).withColumn(
