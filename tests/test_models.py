@@ -1,9 +1,11 @@
 """Quality laws of the models, sketches and basket mining at the 0.01 scale."""
 
+import datetime as dt
 import itertools
 import math
 import os
 from collections import Counter
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -50,6 +52,21 @@ def test_churn_auc(spark, source):
     assert auc >= 0.80, auc
 
 
+def test_forecast_reads_the_sales_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(frames):
+        for frame in frames:
+            read.add(len(frame))
+            yield frame
+
+    sales = [(f"S{i % 2}", dt.date(2024, 10, 10) + dt.timedelta(days=i), Decimal(i)) for i in range(80)]
+    schema = "store_id string, transaction_date date, gross_sales decimal(18,2)"
+    fact = spark.createDataFrame(sales, schema).mapInPandas(counted, schema)
+    assert models.store_demand_forecast(fact).count() == 2 * 28
+    assert read.value == len(sales)
+
+
 def test_forecast_beats_history_mean(spark, source):
     fc = jobs.store_demand_forecast(spark, source)
     from storeledger.plans.models import store_daily_series
