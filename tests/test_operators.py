@@ -60,3 +60,5 @@ def test_large_dimension_keeps_copies_and_costs_nothing_where_unused(spark):
         assert dict(map(tuple, totals.collect())) == {1: 1, 2: 6, 3: 1, 4: 1}
         plan = totals._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("Join LeftOuter") == 1 and "collect_list" not in plan
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan.split("ShuffledHashJoin")[0]

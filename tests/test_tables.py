@@ -146,6 +146,20 @@ def test_partitioned_fact_prunes_months(spark, scratch):
     assert january.count() == 9
 
 
+def test_partitions_are_written_without_a_sort(spark, scratch):
+    spark.sql(f"CREATE TABLE by_month (n int, month int) USING parquet PARTITIONED BY (month) LOCATION '{scratch}/t'")
+    try:
+        def sorts():
+            plan = spark.sql("EXPLAIN INSERT INTO by_month SELECT int(id), int(id % 3) FROM range(9)").first()[0]
+            return "Sort" in plan
+
+        with tables.unsorted_partitions(spark):
+            assert not sorts()
+        assert sorts()
+    finally:
+        spark.sql("DROP TABLE by_month")
+
+
 def test_failed_publish_keeps_previous_version(spark, scratch):
     root = f"{scratch}/t"
     tables.publish(spark.createDataFrame([(1,)], "x int"), root)
