@@ -64,3 +64,9 @@ def test_product_months_shuffle_the_lines_once_and_never_multiply_them(spark, te
     plan = plan_of(jobs.product_monthly_sales(spark, os.path.join(test_data_dir, "sf0.001")))
     assert not any("Expand" in line for line in plan)
     assert sum("Exchange hashpartitioning" in line for line in plan) == 1
+
+
+def test_daily_kpi_sums_up_no_orders_while_reading_lines(spark, test_data_dir):
+    plan = plan_of(jobs.daily_sales_kpi(spark, os.path.join(test_data_dir, "sf0.001")))
+    lowest = max(i for i, line in enumerate(plan) if "Exchange hashpartitioning(transaction_date" in line)
+    assert not any("Aggregate" in line for line in plan[lowest:])
